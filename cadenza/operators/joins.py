@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup table (rows) the jobs broadcast explicitly.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    Lookup tables (roles, courses, route policy, label maps) are small, but
+    nothing in the data promises it, so the size is checked first.  Beyond the
+    limit the table is returned unmarked and Spark plans a shuffle join, which
+    adaptive execution may still turn into a broadcast from run-time sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
