@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.config import BODY_LIMIT_BYTES
 from cadenza.functions.tokens import parse_json_text
@@ -54,7 +55,7 @@ def _deep_json_top_level(text: str):
         else "scalar"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_top_level(bodies: pd.Series) -> pd.Series:
     """'object', 'array', 'scalar' or 'invalid' per body; NULL stays NULL."""
     return bodies.map(_json_top_level, na_action="ignore")

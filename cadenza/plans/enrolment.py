@@ -736,3 +736,13 @@ def city_variants_job(spark: SparkSession, root: str) -> DataFrame:
 def enrolment_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     t = AcademyTables(spark, root)
     return enrolment_demand_forecast(t.student_course, t.course)
+
+
+def users_export_masked_job(spark: SparkSession, root: str, out: str | None = None
+                            ) -> DataFrame:
+    """Write the masked account export and return it."""
+    from cadenza.session import work_path
+    t = AcademyTables(spark, root)
+    path = out or work_path(spark, "users_export_masked")
+    users_export_masked(t.users, t.roles).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
