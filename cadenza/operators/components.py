@@ -6,8 +6,8 @@ address may hold a third of all learners.  Instead every shared thing (an
 address, a guardian) becomes a node of its own, linked to each of its
 learners, so edges grow linearly.  Labels start as each node's own id and
 every round replaces a node's label by the smallest label among itself and
-its neighbours, pulled through both edge directions with partial-aggregating
-``min``s; it stops when no label changes.  Each round checkpoints the labels
+its neighbours, pulled through both edge directions with a partial-aggregating
+``min``; it stops when no label changes.  Every second round checkpoints the labels
 to cut the lineage, so a lost executor recomputes one round, not all of them.
 """
 
@@ -32,12 +32,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     if nodes is not None:
         ids = ids.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")))
     labels = ids.distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pulled = (both.join(labels.withColumnRenamed("node", "src"), "src")
+
+    def hop(current: DataFrame) -> DataFrame:
+        pulled = (both.join(current.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_in")))
-        new = (labels.join(pulled, "node", "left")
-               .select("node", F.least("label", F.coalesce("_in", "label")).alias("label"),
-                       (F.col("_in") < F.col("label")).alias("_changed")))
+        return (current.join(pulled, "node", "left")
+                .select("node", F.least("label", F.coalesce("_in", "label")).alias("label")))
+
+    for _ in range(max_rounds):
+        # Two hops per materialisation halve the number of checkpoints and
+        # convergence checks.
+        stepped = hop(hop(labels)).withColumnRenamed("label", "_new")
+        new = (labels.join(stepped, "node")
+               .select("node", F.col("_new").alias("label"),
+                       (F.col("_new") < F.col("label")).alias("_changed")))
         new = new.checkpoint(eager=True)
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")

@@ -134,10 +134,16 @@ def audit_access(requests: DataFrame, route_policy: DataFrame, secret=None) -> D
 
 def write_audit(requests: DataFrame, route_policy: DataFrame, out: str,
                 secret=None) -> None:
-    """Write decisions as Parquet partitioned by request day (UTC)."""
+    """Write decisions as Parquet partitioned by request day (UTC).
+
+    A rebalance on the day column gathers each day's rows into few tasks, so
+    the table gets about one file per day rather than one per task and day;
+    adaptive execution splits a day that is too large for one task and packs
+    small days together.
+    """
     d = decide(requests, route_policy, secret).withColumn("day", utc_day("ts"))
-    (d.select(*AUDIT_COLUMNS, "day").write.mode("errorifexists")
-     .partitionBy("day").parquet(out))
+    (d.select(*AUDIT_COLUMNS, "day").hint("rebalance", "day")
+     .write.mode("errorifexists").partitionBy("day").parquet(out))
 
 
 def _decided_unique(requests: DataFrame, route_policy: DataFrame, secret=None) -> DataFrame:
