@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -28,9 +29,25 @@ def con(sf001):
     return duckdb_over(sf001, TABLES)
 
 
+@pytest.fixture(scope="module")
+def odd_root():
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd-row tables")
+    return root
+
+
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(name, spark, sf001, con):
     got = rows_of_spark(job_named(name)(spark, sf001))
     want = rows_of_duckdb(con, reference_sql()[name])
-    assert sum(want.values()) > 0 or name in {"denied_users_hourly"}, "oracle returned nothing"
+    assert sum(want.values()) > 0, "oracle returned nothing"
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql_on_odd_rows(name, spark, odd_root):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    got = rows_of_spark(job_named(name)(spark, odd_root))
+    want = rows_of_duckdb(duckdb_over(odd_root, TABLES), reference_sql()[name])
     assert got == want, diff(got, want)
