@@ -136,13 +136,17 @@ def write_audit(requests: DataFrame, route_policy: DataFrame, out: str,
                 secret=None) -> None:
     """Write decisions as Parquet partitioned by request day (UTC).
 
-    A rebalance on the day column gathers each day's rows into few tasks, so
-    the table gets about one file per day rather than one per task and day;
-    adaptive execution splits a day that is too large for one task and packs
-    small days together.
+    Decisions are checkpointed first (the token and body checks then run
+    once, and the write does not depend on the source's lineage), then
+    range-partitioned on (day, request_id): each task writes a contiguous run
+    of days, so the table gets about one file per task and day boundary
+    rather than one per task and day, and a busy day is still spread over
+    several tasks.
     """
     d = decide(requests, route_policy, secret).withColumn("day", utc_day("ts"))
-    (d.select(*AUDIT_COLUMNS, "day").hint("rebalance", "day")
+    d = d.select(*AUDIT_COLUMNS, "day").checkpoint(eager=True)
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (d.repartitionByRange(n, "day", "request_id")
      .write.mode("errorifexists").partitionBy("day").parquet(out))
 
 
