@@ -127,3 +127,51 @@ def check(df: DataFrame, spec: TableSpec, rules: tuple[str, ...],
           existing_ids: DataFrame | None = None) -> DataFrame:
     """Violation rows of the given rules for one table."""
     return violation_rows(annotate(df, spec, parents, existing_ids, rules), spec)
+
+
+# --------------------------------------------------------------------------
+# one function per rule family
+
+def check_not_null(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """NULLs in required columns (an empty string passes)."""
+    return check(df, spec, ("not_null",))
+
+
+def check_length(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Text over its character limit once trailing spaces are removed."""
+    return check(df, spec, ("too_long",))
+
+
+def check_types(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Non-null staged text that does not convert to its declared type."""
+    return check(df, spec, ("bad_type",))
+
+
+def check_primary_key(df: DataFrame, spec: TableSpec,
+                      existing: DataFrame | None = None) -> DataFrame:
+    """NULL keys, keys repeated in ``df``, and keys already in ``existing``."""
+    return check(df, spec, ("null_key", "duplicate_key"), existing_ids=existing)
+
+
+def check_unique(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Non-null values of unique columns occurring in more than one row."""
+    return check(df, spec, ("duplicate_unique",))
+
+
+def check_foreign_keys(df: DataFrame, spec: TableSpec,
+                       parents: dict[str, DataFrame]) -> DataFrame:
+    """Non-null references naming no row of the given parent id frames."""
+    return check(df, spec, ("missing_parent",), parents=parents)
+
+
+def validate_batch(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
+                   existing: DataFrame | None = None,
+                   rules: tuple[str, ...] = ALL_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split a batch by every rule: (accepted rows, rejected rows with their
+    ``rules``, violations per rule).  Accepted plus rejected rows equal the
+    input; the caller decides whether any rejection stops the load."""
+    annotated = annotate(df, spec, parents, existing, rules)
+    checked = with_rules(annotated)
+    ok = F.size("rules") == 0
+    return (checked.where(ok).drop("rules"), checked.where(~ok),
+            summary(annotated, spec))

@@ -85,6 +85,16 @@ def role_checks(requests: DataFrame, secret=None) -> DataFrame:
                     .alias("passed"))
 
 
+def require_role(decided: DataFrame, role: str, as_filter: bool = False) -> DataFrame:
+    """Apply one role check to rows carrying a verified ``role`` claim.
+
+    Adds ``passed`` (the claim equals ``role`` exactly; no claim fails), or
+    keeps only passing rows when ``as_filter``.
+    """
+    passed = F.coalesce(F.col("role") == F.lit(role), F.lit(False))
+    return decided.where(passed) if as_filter else decided.withColumn("passed", passed)
+
+
 def route_requirements(route_policy: DataFrame) -> DataFrame:
     """(method, path, required_role), one row per route."""
     return route_policy.dropDuplicates(["method", "path"]).select(

@@ -73,6 +73,31 @@ def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Select the declared columns present in ``df`` by name, coerced to their
+    declared types (omitted columns are left to ``apply_defaults``).  A
+    non-null value that does not convert becomes NULL here and is reported by
+    the ``bad_type`` rule."""
+    cols = []
+    for c, t in spec.columns:
+        if c not in df.columns:
+            continue
+        col = strict_date(F.col(c)) if c in spec.staged_text else F.col(c).try_cast(t)
+        cols.append(col.alias(c))
+    return df.select(*cols)
+
+
+def append_rows(df: DataFrame, spec: TableSpec, path: str,
+                parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Append a batch to ``path`` only when every row passes every rule;
+    raises with the per-rule counts otherwise, leaving ``path`` unchanged."""
+    result = append_batch(df, spec, path, parents or {}, rules.ALL_RULES).first()
+    if result.status != "appended":
+        raise ValueError(f"batch rejected: {result.violating_rows} of "
+                         f"{result.rows_in_batch} rows break a rule")
+    return df.sparkSession.read.parquet(path)
+
+
 def apply_defaults(df: DataFrame, spec: TableSpec, as_of: _dt.date) -> DataFrame:
     """Add omitted columns: the load date where declared, else NULL.
 

@@ -115,3 +115,46 @@ def test_one_row_breaking_two_rules(spark):
     got = {(r.id, tuple(r.rules)) for r in integrity.enrolment_rules(sc, student, course).collect()}
     assert got == {(1, ("not_null", "too_long")), (2, ("missing_parent",)),
                    (3, ("duplicate_key",))}
+
+
+def test_rule_family_functions(spark):
+    from cadenza.operators import integrity as r
+    from cadenza.specs import COURSE, USERS
+    users = spark.createDataFrame(
+        [(1, "A", "B", "1", "a@x", "p", 1), (1, None, "B", "1", "A@x", "p", 9),
+         (2, "A", "B", "1" * 15, "a@x", "p", None)], USERS.declared_schema())
+    roles = spark.createDataFrame([(1, "admin")], "id long, role string")
+    assert r.check_not_null(users, USERS).count() == 1
+    assert r.check_length(users, USERS).count() == 1
+    assert r.check_primary_key(users, USERS).count() == 2
+    assert r.check_unique(users, USERS).count() == 2
+    fk = r.check_foreign_keys(users, USERS, {"roles": roles.select("id")}).collect()
+    assert [(x.column_name, x.row_key) for x in fk] == [("role_id", "1")]
+    ok, bad, counts = r.validate_batch(users, USERS, {"roles": roles.select("id")})
+    assert ok.count() + bad.count() == 3
+    assert {x.rule for x in counts.collect()} == {"not_null", "too_long", "duplicate_key",
+                                                   "duplicate_unique", "missing_parent"}
+    assert r.check_types(users, USERS).count() == 0 and COURSE.key == "id"
+
+
+def test_append_rows_raises_and_keeps_target(spark, tmp_path):
+    from cadenza.plans.loading import append_rows, conform_schema
+    from cadenza.specs import ROLES
+    target = str(tmp_path / "roles")
+    good = spark.createDataFrame([(1, "admin"), (2, "sup")], "id long, role string")
+    assert append_rows(good, ROLES, target).count() == 2
+    import pytest
+    with pytest.raises(ValueError):
+        append_rows(spark.createDataFrame([(3, "x"), (2, "y")], "id long, role string"),
+                    ROLES, target)
+    assert spark.read.parquet(target).count() == 2
+    typed = conform_schema(spark.createDataFrame([("5", "r")], "id string, role string"), ROLES)
+    assert typed.dtypes == [("id", "bigint"), ("role", "string")]
+
+
+def test_require_role(spark):
+    from cadenza.plans.access import require_role
+    df = spark.createDataFrame([(1, "admin"), (2, None), (3, "Admin")], "request_id long, role string")
+    assert [r.passed for r in require_role(df, "admin").orderBy("request_id").collect()] == \
+        [True, False, False]
+    assert require_role(df, "admin", as_filter=True).count() == 1
