@@ -746,3 +746,29 @@ def users_export_masked_job(spark: SparkSession, root: str, out: str | None = No
     path = out or work_path(spark, "users_export_masked")
     users_export_masked(t.users, t.roles).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def guardian_monthly_fees(student: DataFrame, student_course: DataFrame,
+                          course: DataFrame) -> DataFrame:
+    """Per known guardian and month of registration: enrolments and exact fees.
+
+    The billing run's input: enrolments are distinct rows with a registration
+    date and a known course; a student's guardians are the distinct non-null
+    parent ids of its rows (each is billed in full, as in guardian_accounts).
+    """
+    guardians = (student.select(F.col("id").alias("student_id"), "parent_id")
+                 .where(F.col("student_id").isNotNull() & F.col("parent_id").isNotNull())
+                 .distinct())
+    costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    e = (enrolments(student_course).where(F.col("registered_at").isNotNull())
+         .select("student_id", "course_id", month_start("registered_at").alias("month"))
+         .join(costs, "course_id"))
+    billed = e.join(guardians, "student_id")
+    agg = billed.groupBy("parent_id", "month").agg(
+        F.count(F.lit(1)).alias("enrolments"), money_sum("cost").alias("fees"))
+    return agg.select("parent_id", "month", "enrolments", as_double(F.col("fees")).alias("fees"))
+
+
+def guardian_monthly_fees_job(spark: SparkSession, root: str) -> DataFrame:
+    t = AcademyTables(spark, root)
+    return guardian_monthly_fees(t.student, t.student_course, t.course)

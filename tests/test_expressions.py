@@ -158,3 +158,12 @@ def test_require_role(spark):
     assert [r.passed for r in require_role(df, "admin").orderBy("request_id").collect()] == \
         [True, False, False]
     assert require_role(df, "admin", as_filter=True).count() == 1
+
+
+def test_connection_settings_from_environment():
+    from cadenza.sources.jdbc import connection_from_env
+    # made-up settings for this test
+    url, props = connection_from_env({"DB_HOST": "db", "DB_PORT": "5433", "DB_NAME": "academy",
+                                      "DB_USER": "reader", "DB_PASSWORD": "not-a-real-password"})
+    assert url == "jdbc:postgresql://db:5433/academy"
+    assert props["user"] == "reader" and props["driver"] == "org.postgresql.Driver"
