@@ -1,14 +1,25 @@
-"""Connected components by iterated min-label propagation over a bipartite graph.
+"""Connected components with the alternating large-star / small-star contraction.
 
 Learners linked through a shared address or guardian would give all pairs of
 a shared group as edges: quadratic in the group's size, and one placeholder
 address may hold a third of all learners.  Instead every shared thing (an
 address, a guardian) becomes a node of its own, linked to each of its
-learners, so edges grow linearly.  Labels start as each node's own id and
-every round replaces a node's label by the smallest label among itself and
-its neighbours, pulled through both edge directions with a partial-aggregating
-``min``; it stops when no label changes.  Every second round checkpoints the labels
-to cut the lineage, so a lost executor recomputes one round, not all of them.
+learners, so edges grow linearly.
+
+The edge set is then rewritten until every component is a star around its
+smallest node (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014):
+
+* large-star: every node links its larger neighbours to the smallest node of
+  its neighbourhood;
+* small-star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+Both steps are a partial-aggregating ``min`` per node and a join back to the
+edges, so a node with millions of neighbours never gathers them in one task.
+The number of rounds grows with the logarithm of the component size rather
+than with its diameter.  Each round checkpoints the edges to cut the lineage,
+so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -17,38 +28,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
-    """(node, component) for every node of ``edges`` (src, dst) and ``nodes``.
-
-    Nodes are ``struct``-free comparable values (e.g. strings or longs); the
-    component is the smallest node of its connected component.
-    """
-    e = edges.select(F.col("src"), F.col("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    ids = both.select(F.col("src").alias("node"))
-    if nodes is not None:
-        ids = ids.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")))
-    labels = ids.distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+def _symmetric(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    both = _symmetric(e)
+    m = both.groupBy("src").agg(F.min("dst").alias("_m"))
+    m = m.select("src", F.least("src", "_m").alias("_m"))
+    out = (both.join(m, "src").where(F.col("dst") > F.col("src"))
+           .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+    return out.distinct()
 
-    def hop(current: DataFrame) -> DataFrame:
-        pulled = (both.join(current.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_in")))
-        return (current.join(pulled, "node", "left")
-                .select("node", F.least("label", F.coalesce("_in", "label")).alias("label")))
 
+def _small_star(e: DataFrame) -> DataFrame:
+    both = _symmetric(e)
+    smaller = both.where(F.col("dst") < F.col("src"))
+    m = smaller.groupBy("src").agg(F.min("dst").alias("_m"))
+    spokes = (smaller.join(m, "src").where(F.col("dst") != F.col("_m"))
+              .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+    centre = m.select("src", F.col("_m").alias("dst"))
+    return spokes.unionByName(centre).distinct()
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """Every node has at most one edge to a smaller node, and no such target
+    has one itself: each component is a star around its smallest node, which
+    both steps leave unchanged."""
+    centres = e.select(F.col("src").alias("dst")).distinct()
+    if e.join(centres, "dst", "left_semi").limit(1).count() > 0:
+        return False
+    return e.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
+                         max_rounds: int = 200) -> DataFrame:
+    """(node, component) for every node of ``edges`` (src, dst) and ``nodes``;
+    the component is the smallest node of its connected component."""
+    e = (edges.select("src", "dst")
+         .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                & (F.col("src") != F.col("dst"))))
+    # Orient every edge from the larger to the smaller node.
+    e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
+         .distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        # Two hops per materialisation halve the number of checkpoints and
-        # convergence checks.
-        stepped = hop(hop(labels)).withColumnRenamed("label", "_new")
-        new = (labels.join(stepped, "node")
-               .select("node", F.col("_new").alias("label"),
-                       (F.col("_new") < F.col("label")).alias("_changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        if _is_star_forest(e):
+            break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # A star: every non-centre node has one edge, to its component's centre.
+    labelled = e.groupBy("src").agg(F.min("dst").alias("component")) \
+                .select(F.col("src").alias("node"), "component")
+    centres = e.select(F.col("dst").alias("node")).distinct() \
+               .select("node", F.col("node").alias("component"))
+    out = labelled.unionByName(centres.join(labelled.select("node"), "node", "left_anti"))
+    if nodes is not None:
+        alone = (nodes.select(F.col(nodes.columns[0]).alias("node")).distinct()
+                 .join(out.select("node"), "node", "left_anti")
+                 .select("node", F.col("node").alias("component")))
+        out = out.unionByName(alone)
+    return out
