@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows at sf0.01."""
+"""Every job that has expected-result SQL returns exactly the SQL's rows at sf0.01."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cadenza.plans.reference_sql import reference_sql
+from cadenza.plans.expected_sql import expected_sql
 from tests.helpers import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 TABLES = ["roles", "users", "child", "address", "child_address", "student", "course",
@@ -37,17 +37,17 @@ def odd_root():
     return root
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(name, spark, sf001, con):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(name, spark, sf001, con):
     got = rows_of_spark(job_named(name)(spark, sf001))
-    want = rows_of_duckdb(con, reference_sql()[name])
+    want = rows_of_duckdb(con, expected_sql()[name])
     assert sum(want.values()) > 0, "oracle returned nothing"
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql_on_odd_rows(name, spark, odd_root):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql_on_odd_rows(name, spark, odd_root):
     """The small tables with NULLs, repeated rows and repeated keys."""
     got = rows_of_spark(job_named(name)(spark, odd_root))
-    want = rows_of_duckdb(duckdb_over(odd_root, TABLES), reference_sql()[name])
+    want = rows_of_duckdb(duckdb_over(odd_root, TABLES), expected_sql()[name])
     assert got == want, diff(got, want)
