@@ -23,6 +23,7 @@ written are exactly the rows checked even if the source changes meanwhile.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,6 +178,20 @@ def append_batch(batch: DataFrame, spec: TableSpec, target: str,
 # --------------------------------------------------------------------------
 # full load
 
+def load_levels() -> list[list[str]]:
+    """The tables in load order, grouped so that each group's parents all
+    belong to earlier groups."""
+    levels: list[list[str]] = []
+    placed: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        level = max((placed[r.parent] + 1 for r in ACADEMY[name].references), default=0)
+        placed[name] = level
+        while len(levels) <= level:
+            levels.append([])
+        levels[level].append(name)
+    return levels
+
+
 SUMMARY_SCHEMA = ("table_name string, rows_read bigint, rows_accepted bigint, "
                   "rows_rejected bigint")
 
@@ -200,23 +215,33 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
         raise RuntimeError(f"refusing to load into non-empty target without a "
                            f"completion marker: {target}")
     accepted_ids: dict[str, DataFrame] = {}
-    summary = []
-    for name in LOAD_ORDER:
+    counts: dict[str, tuple] = {}
+
+    def load_one(name: str) -> tuple:
         spec = ACADEMY[name]
-        checked = rules.with_rules(rules.annotate(t[name], spec, accepted_ids))
+        parents = {p: accepted_ids[p] for p in (r.parent for r in spec.references)}
+        checked = rules.with_rules(rules.annotate(t[name], spec, parents))
         checked = checked.checkpoint(eager=True)
         ok = F.size("rules") == 0
         conform_types(checked.where(ok), spec).write.mode("errorifexists") \
             .parquet(f"{target}/{name}")
         checked.where(~ok).write.mode("errorifexists") \
             .parquet(f"{target}/_quarantine/{name}")
-        stored = spark.read.parquet(f"{target}/{name}")
-        if spec.key:
-            accepted_ids[name] = stored.select(spec.key)
-        counts = checked.agg(F.count(F.lit(1)).alias("read"),
-                             F.count(F.when(~ok, 1)).alias("rejected")).first()
-        read, rejected = int(counts["read"]), int(counts["rejected"])
-        summary.append((name, read, read - rejected, rejected))
+        c = checked.agg(F.count(F.lit(1)).alias("read"),
+                        F.count(F.when(~ok, 1)).alias("rejected")).first()
+        read, rejected = int(c["read"]), int(c["rejected"])
+        return name, read, read - rejected, rejected
+
+    # Tables whose parents are all loaded run together as concurrent Spark
+    # jobs; each level waits for the one before it.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for level in load_levels():
+            for row in pool.map(load_one, level):
+                counts[row[0]] = row
+                if ACADEMY[row[0]].key:
+                    accepted_ids[row[0]] = spark.read.parquet(f"{target}/{row[0]}") \
+                                                .select(ACADEMY[row[0]].key)
+    summary = [counts[name] for name in LOAD_ORDER]
     spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1).write \
         .mode("errorifexists").parquet(f"{target}/_summary")
     spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc).isoformat(),)],
