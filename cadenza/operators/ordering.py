@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import checked_broadcast
 
 
 def prior_max(df: DataFrame, order_key: str, value: str, out: str = "prior_max",
@@ -25,6 +24,8 @@ def prior_max(df: DataFrame, order_key: str, value: str, out: str = "prior_max",
     # One row per block: a small table, so an unpartitioned running max is fine.
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     before = per_block.select("_blk", F.max("_blk_max").over(earlier).alias("_before"))
-    joined = blocked.join(checked_broadcast(before), "_blk", "left")
+    # ``before`` has one row per block; adaptive execution broadcasts it once
+    # measured (counting it first would cost another pass over the input).
+    joined = blocked.join(before, "_blk", "left")
     return (joined.withColumn(out, F.greatest("_in_block", "_before"))
             .drop("_blk", "_in_block", "_before"))

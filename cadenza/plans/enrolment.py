@@ -476,7 +476,10 @@ def _canonical_map(student_course: DataFrame, column: str) -> DataFrame:
 
 
 def _with_canonical(e: DataFrame, student_course: DataFrame, column: str) -> DataFrame:
-    m = checked_broadcast(_canonical_map(student_course, column))
+    # The map is an aggregate of the whole table: counting it up front would
+    # cost a scan of its own, so its size is left to adaptive execution, which
+    # broadcasts it once the aggregate is materialised and measured.
+    m = _canonical_map(student_course, column)
     return e.join(m, column, "left").withColumn(column, F.col(f"_{column}_canon")) \
             .drop(f"_{column}_canon")
 
