@@ -167,3 +167,17 @@ def test_connection_settings_from_environment():
                                       "DB_USER": "reader", "DB_PASSWORD": "not-a-real-password"})
     assert url == "jdbc:postgresql://db:5433/academy"
     assert props["user"] == "reader" and props["driver"] == "org.postgresql.Driver"
+
+
+def test_prior_max_with_sparse_and_dense_keys(spark):
+    from cadenza.operators.ordering import prior_max
+    keys = [1, 2, 3, 10**12, 10**12 + 1, 5 * 10**15, -7]
+    vals = [5, 3, 9, 1, 10, 2, 4]
+    df = spark.createDataFrame(list(zip(keys, vals)), "k long, v long")
+    got = {r.k: r.prior_max for r in prior_max(df, "k", "v", num_buckets=3).collect()}
+    order = sorted(zip(keys, vals))
+    want, best = {}, None
+    for k, v in order:
+        want[k] = best
+        best = v if best is None else max(best, v)
+    assert got == want
