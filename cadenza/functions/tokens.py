@@ -4,8 +4,8 @@ Header parsing is a column expression.  Signature checking needs HMAC, which
 Spark has no function for; computing it from nested ``sha2`` calls would print
 the padded key in every query plan, so it runs in an Arrow-batched pandas UDF
 whose closure holds the key.  Within a batch each distinct token is decoded
-and verified once (a token is typically reused for hours), and the time checks
-against each request's own timestamp are vectorised.
+and verified once (a token is typically reused for hours); only the cheap
+time checks run per request, against the request's own timestamp.
 """
 
 from __future__ import annotations

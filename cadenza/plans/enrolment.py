@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import completed_years, month_start, strict_date
-from cadenza.functions.money import as_double, money_sum, money_times, to_cents
+from cadenza.functions.money import as_double, money_sum, money_times
 from cadenza.operators.dedup import min_non_null_per_key, smallest_per_key
 from cadenza.operators.joins import checked_broadcast
 from cadenza.operators.serial import assign_serial
@@ -105,10 +105,6 @@ def course_bands(course: DataFrame) -> DataFrame:
                          F.when(matched, hi).alias("band_hi"))
 
 
-def _sorted_strings(c: str):
-    return F.sort_array(F.collect_set(c))
-
-
 # --------------------------------------------------------------------------
 # reports
 

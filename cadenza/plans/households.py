@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.components import connected_components
 from cadenza.operators.sampling import sample_per_group
-from cadenza.plans.enrolment import enrolments, guardian_accounts, known_ids
+from cadenza.plans.enrolment import guardian_accounts, known_ids
 from cadenza.sources.tables import AcademyTables
 
 #: Quantiles reported for guardians' fees.
