@@ -771,3 +771,31 @@ def guardian_monthly_fees(student: DataFrame, student_course: DataFrame,
 def guardian_monthly_fees_job(spark: SparkSession, root: str) -> DataFrame:
     t = AcademyTables(spark, root)
     return guardian_monthly_fees(t.student, t.student_course, t.course)
+
+
+def enrolment_retention(student_course: DataFrame) -> DataFrame:
+    """Monthly cohort retention: of the students whose first enrolment fell in a
+    month, how many enrolled again ``months_since`` months later.
+
+    Cohort = month of a student's earliest dated enrolment; a student is
+    active in a month when any of their dated enrolments is registered in it.
+    One row per cohort and offset with at least one active student (offset 0
+    is the cohort itself): cohort, months_since, students (active), cohort_size,
+    share.  Work per student is bounded by their distinct active months.
+    """
+    active = (student_course.where(F.col("student_id").isNotNull()
+                                   & F.col("registered_at").isNotNull())
+              .select("student_id", month_start("registered_at").alias("month")).distinct())
+    first = active.groupBy("student_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = (active.join(first, "student_id")
+              .groupBy("cohort", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("students")))
+    return (counts.join(sizes, "cohort")
+            .select("cohort", "months_since", "students", "cohort_size",
+                    (F.col("students") / F.col("cohort_size")).alias("share")))
+
+
+def enrolment_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return enrolment_retention(AcademyTables(spark, root).student_course)
