@@ -201,8 +201,8 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
 
     Parents load first, and a reference must name an *accepted* parent row.
     Accepted rows are written with declared types to ``target/<table>``;
-    rejected rows, with their sorted rule names, to
-    ``target/_quarantine/<table>``.  The per-table summary and then the
+    rejected rows, with their sorted rule names and without secret columns
+    (passwords), to ``target/_quarantine/<table>``.  The per-table summary and then the
     completion marker are written last.  A completed target is not touched
     again (its summary is returned); a non-empty target without a marker is
     refused, since it holds an interrupted or foreign load.
@@ -225,7 +225,7 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
         ok = F.size("rules") == 0
         conform_types(checked.where(ok), spec).write.mode("errorifexists") \
             .parquet(f"{target}/{name}")
-        checked.where(~ok).write.mode("errorifexists") \
+        checked.where(~ok).drop(*spec.secret).write.mode("errorifexists") \
             .parquet(f"{target}/_quarantine/{name}")
         c = checked.agg(F.count(F.lit(1)).alias("read"),
                         F.count(F.when(~ok, 1)).alias("rejected")).first()

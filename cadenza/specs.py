@@ -41,6 +41,9 @@ class TableSpec:
     staged_text: tuple[str, ...] = ()
     #: Columns with a declared default when omitted ("load_date").
     defaults: dict[str, str] = field(default_factory=dict)
+    #: Columns whose values may only go to the table itself, never to a
+    #: report, violation record or quarantine.
+    secret: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -69,7 +72,8 @@ USERS = TableSpec(
     required=("id", "name", "last_name", "phone", "email", "password"),
     limits={"name": 255, "last_name": 255, "phone": 14, "email": 255, "password": 255},
     unique=("email",),
-    references=(Reference("role_id", "roles"),))
+    references=(Reference("role_id", "roles"),),
+    secret=("password",))
 
 CHILD = TableSpec(
     "child", (("id", L), ("name", S), ("birth_date", D)),

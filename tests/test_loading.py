@@ -37,6 +37,8 @@ def test_load_academy_rerun_and_refusal(tmp_path, t, spark):
     assert child.where(F.col("birth_date").isNull()).count() == 0
     city = spark.read.parquet(f"{target}/address").where(F.char_length("city") > 10)
     assert city.count() == 0
+    # passwords never reach the quarantine
+    assert "password" not in spark.read.parquet(f"{target}/_quarantine/users").columns
     # a non-empty target without a completion marker is refused
     other = tmp_path / "partial"
     (other / "roles").mkdir(parents=True)
