@@ -22,27 +22,24 @@ def household_components(child: DataFrame, child_address: DataFrame,
     """Learners grouped into households through shared addresses or guardians.
 
     Graph nodes are learners ('c<id>'), addresses ('a<id>') and guardians
-    ('g<id>'); a household is a connected component's set of learners.
+    ('g<id>'), each shared address or guardian linked to its learners; a
+    household is the set of learners of one connected component, named by its
+    smallest learner id.
     """
+    def node(kind: str, col: str):
+        return F.concat(F.lit(kind), F.col(col).cast("string"))
+
     learners = known_ids(child, alias="child_id")
     via_address = (child_address.select("child_id", "address_id")
                    .where(F.col("address_id").isNotNull())
                    .join(learners, "child_id", "left_semi")
-                   .select(F.concat(F.lit("c"), F.col("child_id").cast("string")).alias("src"),
-                           F.concat(F.lit("a"), F.col("address_id").cast("string")).alias("dst")))
+                   .select(node("c", "child_id").alias("src"), node("a", "address_id").alias("dst")))
     via_guardian = (student.select("child_id", "parent_id")
                     .where(F.col("parent_id").isNotNull())
                     .join(learners, "child_id", "left_semi")
-                    .select(F.concat(F.lit("c"), F.col("child_id").cast("string")).alias("src"),
-                            F.concat(F.lit("g"), F.col("parent_id").cast("string")).alias("dst")))
-    # Learner nodes carry a zero-padded id so that text order is numeric order
-    # and the smallest learner of a component is its smallest label among 'c…'.
-    def node(col):
-        return F.concat(F.lit("c"), F.lpad(F.col(col).cast("string"), 20, "0"))
-    edges = via_address.unionByName(via_guardian)
-    edges = edges.select(F.concat(F.lit("c"), F.lpad(F.substring("src", 2, 40), 20, "0"))
-                         .alias("src"), "dst")
-    comp = connected_components(edges, learners.select(node("child_id").alias("node")))
+                    .select(node("c", "child_id").alias("src"), node("g", "parent_id").alias("dst")))
+    comp = connected_components(via_address.unionByName(via_guardian),
+                                learners.select(node("c", "child_id").alias("node")))
     members = comp.where(F.col("node").startswith("c")).select(
         F.substring("node", 2, 40).cast("long").alias("child_id"), "component")
     heads = members.groupBy("component").agg(F.min("child_id").alias("household_id"),
