@@ -67,7 +67,7 @@ def is_json_content(content_type: Column | str) -> Column:
     return F.coalesce(F.lower(media) == "application/json", F.lit(False))
 
 
-def with_body_status(df: DataFrame, content_type: str = "content_type",
+def parse_json_body(df: DataFrame, content_type: str = "content_type",
                      body: str = "body") -> DataFrame:
     """Add ``body_status`` (int), ``body_reason`` and ``body_bytes`` columns."""
     b = F.col(body)

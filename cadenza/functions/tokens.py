@@ -42,7 +42,7 @@ _B64URL = re.compile(r"[A-Za-z0-9_-]*")
 _INT64 = (-(1 << 63), (1 << 63) - 1)
 
 
-def bearer_token(header: Column | str) -> Column:
+def extract_bearer(header: Column | str) -> Column:
     """The token of an ``Authorization: Bearer <token>`` header, else NULL.
 
     The header must start with exactly 'Bearer ' (capital B, one space); the
@@ -168,3 +168,21 @@ def make_verifier(secret: str | bytes | None = None):
                              "payload_id": pd.array(pid, dtype="Int64"), "role": role})
 
     return verify_token
+
+
+def verify_tokens(df, token: Column | str, secret: str | bytes | None = None,
+                  at: Column | str = "ts", out: str = "verification"):
+    """Add ``out``, a VERIFY_SCHEMA struct checking ``token`` at time ``at``
+    (a timestamp column; whole epoch seconds, rounded down, are compared)."""
+    from cadenza.functions.dates import epoch_seconds
+    tok = F.col(token) if isinstance(token, str) else token
+    return df.withColumn(out, make_verifier(secret)(tok, epoch_seconds(at)))
+
+
+def project_claims(df, verification: str = "verification"):
+    """Add the principal of valid tokens: ``user_id`` (JSON integer ``id``) and
+    ``role`` (JSON string ``role``); NULL when the token is not valid.  The
+    users table is not consulted and missing claims are not errors."""
+    valid = F.coalesce(F.col(f"{verification}.valid"), F.lit(False))
+    return (df.withColumn("user_id", F.when(valid, F.col(f"{verification}.payload_id")))
+              .withColumn("role", F.when(valid, F.col(f"{verification}.role"))))

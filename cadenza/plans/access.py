@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.config import ROLE_PRESETS
-from cadenza.functions.bodies import with_body_status
-from cadenza.functions.dates import epoch_seconds, utc_day, utc_hour, utc_month_text
-from cadenza.functions.tokens import bearer_token, make_verifier
+from cadenza.functions.bodies import parse_json_body
+from cadenza.functions.dates import utc_day, utc_hour, utc_month_text
+from cadenza.functions.tokens import extract_bearer, project_claims, verify_tokens
 from cadenza.operators.joins import checked_broadcast
 from cadenza.operators.ordering import prior_max
 from cadenza.operators.sessions import sessionize
@@ -37,26 +37,25 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
 
 def request_body_status(requests: DataFrame) -> DataFrame:
     """Status and reason the body parser gives each request, and the body size."""
-    return with_body_status(requests).select(
+    return parse_json_body(requests).select(
         "request_id", F.col("body_status").alias("status"),
         F.col("body_reason").alias("reason"), "body_bytes")
 
 
 def bearer_tokens(requests: DataFrame) -> DataFrame:
     """The bearer token of each request, or reason 'missing_token'."""
-    tok = bearer_token("authorization")
+    tok = extract_bearer("authorization")
     return requests.select("request_id", tok.alias("token"),
                            F.when(tok.isNull(), "missing_token").alias("reason"))
 
 
 def _verified(requests: DataFrame, token_col, secret=None) -> DataFrame:
-    verify = make_verifier(secret)
-    return requests.withColumn("_v", verify(token_col, epoch_seconds("ts")))
+    return verify_tokens(requests, token_col, secret, "ts", out="_v")
 
 
 def token_verification(requests: DataFrame, secret=None) -> DataFrame:
     """Signature and validity period of every request's bearer token."""
-    with_tok = requests.withColumn("_token", bearer_token("authorization")) \
+    with_tok = requests.withColumn("_token", extract_bearer("authorization")) \
                        .where(F.col("_token").isNotNull())
     v = _verified(with_tok, F.col("_token"), secret)
     return v.select("request_id", F.col("_v.valid").alias("valid"),
@@ -65,16 +64,15 @@ def token_verification(requests: DataFrame, secret=None) -> DataFrame:
 
 def token_claims(requests: DataFrame, secret=None) -> DataFrame:
     """The principal (id, role) of every validly signed, current token."""
-    with_tok = requests.withColumn("_token", bearer_token("authorization")) \
+    with_tok = requests.withColumn("_token", extract_bearer("authorization")) \
                        .where(F.col("_token").isNotNull())
     v = _verified(with_tok, F.col("_token"), secret).where(F.col("_v.valid"))
-    return v.select("request_id", F.col("_v.payload_id").alias("user_id"),
-                    F.col("_v.role").alias("role"))
+    return project_claims(v, "_v").select("request_id", "user_id", "role")
 
 
 def role_checks(requests: DataFrame, secret=None) -> DataFrame:
     """The five role presets evaluated against each request, as flags."""
-    tok = bearer_token("authorization")
+    tok = extract_bearer("authorization")
     v = _verified(requests, tok, secret)
     claimed = F.when(F.coalesce(F.col("_v.valid"), F.lit(False)), F.col("_v.role"))
     presets = F.array(*[F.struct(F.lit(p).alias("preset"), F.lit(r).alias("required"))
@@ -110,10 +108,10 @@ def decide(requests: DataFrame, route_policy: DataFrame, secret=None) -> DataFra
     that the decision actually needs.
     """
     policy = checked_broadcast(route_requirements(route_policy))
-    r = with_body_status(requests.join(policy, ["method", "path"], "left"))
+    r = parse_json_body(requests.join(policy, ["method", "path"], "left"))
     protected = F.col("required_role").isNotNull()
     body_ok = F.col("body_status") == 200
-    tok = bearer_token("authorization")
+    tok = extract_bearer("authorization")
     r = r.withColumn("_token", F.when(protected & body_ok, tok))
     r = _verified(r, F.col("_token"), secret)
     valid = F.coalesce(F.col("_v.valid"), F.lit(False))
@@ -173,7 +171,7 @@ def access_outcomes_by_route_day(requests: DataFrame, route_policy: DataFrame,
 
 def _valid_claims(requests: DataFrame, secret=None) -> DataFrame:
     r = dedup_requests(requests)
-    v = _verified(r, bearer_token("authorization"), secret)
+    v = _verified(r, extract_bearer("authorization"), secret)
     return v.where(F.coalesce(F.col("_v.valid"), F.lit(False))).select(
         "request_id", "ts", F.col("_v.payload_id").alias("user_id"),
         F.col("_v.role").alias("role"))
@@ -210,7 +208,7 @@ def unknown_token_subjects(requests: DataFrame, users: DataFrame, secret=None) -
 def expired_token_usage(requests: DataFrame, secret=None) -> DataFrame:
     """Daily requests per user presenting a signed but expired or early token."""
     r = dedup_requests(requests)
-    v = _verified(r, bearer_token("authorization"), secret)
+    v = _verified(r, extract_bearer("authorization"), secret)
     v = v.where(F.col("_v.failure").isin("expired", "not_yet_valid"))
     return (v.groupBy(utc_day("ts").alias("day"), F.col("_v.payload_id").alias("user_id"),
                       F.col("_v.failure").alias("failure"))
