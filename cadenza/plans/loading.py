@@ -178,13 +178,14 @@ def append_batch(batch: DataFrame, spec: TableSpec, target: str,
 # --------------------------------------------------------------------------
 # full load
 
-def load_levels() -> list[list[str]]:
-    """The tables in load order, grouped so that each group's parents all
-    belong to earlier groups."""
+def load_levels(specs: dict[str, TableSpec] = ACADEMY) -> list[list[str]]:
+    """The tables in load order (``specs`` lists parents before children),
+    grouped so that each group's parents all belong to earlier groups."""
     levels: list[list[str]] = []
     placed: dict[str, int] = {}
-    for name in LOAD_ORDER:
-        level = max((placed[r.parent] + 1 for r in ACADEMY[name].references), default=0)
+    for name, spec in specs.items():
+        level = max((placed[r.parent] + 1 for r in spec.references if r.parent in placed),
+                    default=0)
         placed[name] = level
         while len(levels) <= level:
             levels.append([])
@@ -196,18 +197,21 @@ SUMMARY_SCHEMA = ("table_name string, rows_read bigint, rows_accepted bigint, "
                   "rows_rejected bigint")
 
 
-def load_academy(t: AcademyTables, target: str) -> DataFrame:
-    """Validate and load the nine academy tables into ``target``.
-
-    Parents load first, and a reference must name an *accepted* parent row.
-    Accepted rows are written with declared types to ``target/<table>``;
-    rejected rows, with their sorted rule names and without secret columns
-    (passwords), to ``target/_quarantine/<table>``.  The per-table summary and then the
-    completion marker are written last.  A completed target is not touched
-    again (its summary is returned); a non-empty target without a marker is
-    refused, since it holds an interrupted or foreign load.
+def load_dataset(tables, specs: dict[str, TableSpec], target: str) -> DataFrame:
+    """Validate and load related tables into ``target``; returns a count per table.
+
+    ``tables`` maps each name of ``specs`` (listed parents first) to its staged
+    DataFrame.  Parents load first, and a reference must name an *accepted*
+    parent row.  Accepted rows are written with declared types to
+    ``target/<table>``; rejected rows, with their sorted rule names and
+    without secret columns (passwords), to ``target/_quarantine/<table>``.
+    The per-table summary and then the completion marker are written last.
+    A completed target is not touched again (its summary is returned); a
+    non-empty target without a marker is refused, since it holds an
+    interrupted or foreign load.
     """
-    spark = t.spark
+    first = tables[next(iter(specs))]
+    spark = first.sparkSession
     marker = f"{target}/{COMPLETION_MARKER}"
     if fs.exists(spark, marker):
         return spark.read.parquet(f"{target}/_summary")
@@ -218,9 +222,10 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
     counts: dict[str, tuple] = {}
 
     def load_one(name: str) -> tuple:
-        spec = ACADEMY[name]
-        parents = {p: accepted_ids[p] for p in (r.parent for r in spec.references)}
-        checked = rules.with_rules(rules.annotate(t[name], spec, parents))
+        spec = specs[name]
+        parents = {p: accepted_ids[p] for p in (r.parent for r in spec.references)
+                   if p in accepted_ids}
+        checked = rules.with_rules(rules.annotate(tables[name], spec, parents))
         checked = checked.checkpoint(eager=True)
         ok = F.size("rules") == 0
         conform_types(checked.where(ok), spec).write.mode("errorifexists") \
@@ -235,13 +240,13 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
     # Tables whose parents are all loaded run together as concurrent Spark
     # jobs; each level waits for the one before it.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        for level in load_levels():
+        for level in load_levels(specs):
             for row in pool.map(load_one, level):
                 counts[row[0]] = row
-                if ACADEMY[row[0]].key:
-                    accepted_ids[row[0]] = spark.read.parquet(f"{target}/{row[0]}") \
-                                                .select(ACADEMY[row[0]].key)
-    summary = [counts[name] for name in LOAD_ORDER]
+                key = specs[row[0]].key
+                if key:
+                    accepted_ids[row[0]] = spark.read.parquet(f"{target}/{row[0]}").select(key)
+    summary = [counts[name] for name in specs]
     spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1).write \
         .mode("errorifexists").parquet(f"{target}/_summary")
     spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc).isoformat(),)],
@@ -249,6 +254,12 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/_summary")
 
 
+def load_academy(t: AcademyTables, target: str) -> DataFrame:
+    """Initial load of the nine academy tables (see ``load_dataset``)."""
+    return load_dataset({name: t[name] for name in LOAD_ORDER},
+                        {name: ACADEMY[name] for name in LOAD_ORDER}, target)
+
+
 # --------------------------------------------------------------------------
 # incremental monthly load
 

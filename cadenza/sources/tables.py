@@ -13,14 +13,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one staged table (one Parquet file or folder per table) under ``root``.
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one staged table under ``root``: ``<name>.parquet`` (a file or a
+    folder), or ``<name>.csv`` / ``<name>.json`` with ``fmt``.
 
-    The declared schema is applied up front, so a file with a drifted schema
-    fails loudly instead of being silently re-typed, and only selected columns
-    are read from Parquet.
+    The declared schema is applied up front, so nothing is inferred, a file
+    with a drifted schema fails loudly instead of being silently re-typed, and
+    only selected columns are read from Parquet.
     """
-    return spark.read.schema(STAGED_SCHEMAS[name]).parquet(table_path(root, name))
+    reader = spark.read.schema(STAGED_SCHEMAS[name])
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    raise ValueError(f"unsupported format: {fmt}")
 
 
 class AcademyTables:

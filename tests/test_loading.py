@@ -115,3 +115,18 @@ def test_defaults_keep_explicit_nulls(spark):
     assert kept == {1: None, 2: dt.date(2024, 1, 2)}
     filled = loading.enrolment_date_defaults(df.drop("registered_at")).collect()
     assert {r.registered_at for r in filled} == {loading.DEFAULT_LOAD_DATE}
+
+
+def test_load_dataset_from_csv_and_json(tmp_path, spark, sf0001):
+    from cadenza.sources.tables import read_table
+    from cadenza.specs import ACADEMY
+    t = AcademyTables(spark, sf0001)
+    staged = tmp_path / "staged"
+    t.roles.write.option("header", "true").csv(str(staged / "roles.csv"))
+    t.course.write.json(str(staged / "course.json"))
+    tables = {"roles": read_table(spark, str(staged), "roles", "csv"),
+              "course": read_table(spark, str(staged), "course", "json")}
+    specs = {"roles": ACADEMY["roles"], "course": ACADEMY["course"]}
+    out = {r.table_name: r.rows_read for r in
+           loading.load_dataset(tables, specs, str(tmp_path / "store")).collect()}
+    assert out == {"roles": t.roles.count(), "course": t.course.count()}
