@@ -23,6 +23,7 @@ written are exactly the rows checked even if the source changes meanwhile.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -273,8 +274,8 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
     all serials are computed in one distributed pass when the source is
     staged (partitioned by batch month, so each batch reads only its own
     partition).  Each batch is then committed by one write job to its own
-    folder, after which one row (batch, rows, last serial) is appended to
-    ``target/_state``.  A rerun skips the batches recorded there; a batch
+    folder, after which a small record (batch, rows, last serial) is written
+    to ``target/_state``.  A rerun skips the batches recorded there; a batch
     written but not recorded (a crash between the two writes) is written
     again.  ``max_batches`` stops early, as an interrupted run would.
     """
@@ -293,10 +294,10 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
     plan = sorted(plan, key=lambda r: (r["batch"] is None, r["batch"] or _dt.date.min))
     done = set()
     last = 0
-    if fs.exists(spark, state_path):
-        for r in spark.read.parquet(state_path).collect():
-            done.add(r["batch"])
-            last = max(last, int(r["last_serial"]))
+    for text in fs.read_texts(spark, state_path):
+        record = json.loads(text)
+        done.add(_dt.date.fromisoformat(record["batch"]) if record["batch"] else None)
+        last = max(last, int(record["last_serial"]))
     ran = 0
     for p in plan:
         b = p["batch"]
@@ -307,13 +308,13 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
         if int(p["first"]) != last + 1:
             raise RuntimeError(f"batch {b} would not continue serial {last}")
         rows = staged.where(F.col("batch").isNull() if b is None else F.col("batch") == F.lit(b))
-        folder = f"{target}/data/month-{'none' if b is None else b.isoformat()}"
+        label = "none" if b is None else b.isoformat()
         rows.select(F.lit(b).cast("date").alias("batch"), "serial", "id") \
-            .write.mode("overwrite").parquet(folder)
+            .write.mode("overwrite").parquet(f"{target}/data/month-{label}")
         last = int(p["last"])
-        spark.createDataFrame([(b, int(p["rows"]), last)],
-                              "batch date, rows bigint, last_serial bigint") \
-            .write.mode("append").parquet(state_path)
+        record = {"batch": None if b is None else b.isoformat(), "rows": int(p["rows"]),
+                  "last_serial": last}
+        fs.write_text(spark, f"{state_path}/month-{label}.json", json.dumps(record))
         ran += 1
     if not fs.exists(spark, f"{target}/data"):
         return spark.createDataFrame([], "batch date, serial bigint, id bigint")

@@ -24,3 +24,48 @@ def is_empty(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return True
     return len(fs.listStatus(p)) == 0
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a progress record), replacing any older one.
+
+    The text goes to a temporary name first and is renamed into place, so a
+    reader sees either the old record or the complete new one.
+    """
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_texts(spark: SparkSession, folder: str, suffix: str = ".json") -> list[str]:
+    """Contents of the small text files in ``folder`` ending with ``suffix``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(
+                jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            texts.append("\n".join(lines))
+        finally:
+            stream.close()
+    return texts
