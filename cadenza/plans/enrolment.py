@@ -481,28 +481,40 @@ def _with_canonical(e: DataFrame, student_course: DataFrame, column: str) -> Dat
 
 
 def enrolment_cube(student_course: DataFrame, course: DataFrame) -> DataFrame:
-    """Enrolments and fees over every subset of month, modality and language."""
+    """Enrolments and fees over every subset of month, modality and language.
+
+    Enrolments are first reduced to one row per (month, raw modality, raw
+    language) with partial sums, so the label mapping and the cube's eightfold
+    expansion work on that small table rather than on every enrolment.
+    """
     costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
-    e = enrolments(student_course)
-    e = _with_canonical(e, student_course, "modality")
-    e = _with_canonical(e, student_course, "language")
-    e = e.join(costs, "course_id", "left").withColumn(
-        "month", F.date_format("registered_at", "yyyy-MM"))
-    cube = e.cube("month", "modality", "language").agg(
+    e = enrolments(student_course).join(costs, "course_id", "left")
+    fine = e.groupBy(F.date_format("registered_at", "yyyy-MM").alias("month"),
+                     "modality", "language").agg(F.count(F.lit(1)).alias("_n"),
+                                                 money_sum("cost").alias("_fees"))
+    fine = _with_canonical(fine, student_course, "modality")
+    fine = _with_canonical(fine, student_course, "language")
+    cube = fine.cube("month", "modality", "language").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("enrolments"), money_sum("cost").alias("fees"))
+        F.sum("_n").cast("long").alias("enrolments"), F.sum("_fees").alias("fees"))
     return cube.select("month", "modality", "language", "grouping_id", "enrolments",
                        as_double(F.col("fees")).alias("fees"))
 
 
 def fees_rollup(student_course: DataFrame, course: DataFrame) -> DataFrame:
-    """Fees and enrolments per (modality, course), per modality, and overall."""
+    """Fees and enrolments per (modality, course), per modality, and overall.
+
+    Pre-aggregated per (raw modality, course) before the label mapping and the
+    rollup, as in ``enrolment_cube``.
+    """
     costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
     e = enrolments(student_course).join(costs, "course_id")
-    e = _with_canonical(e, student_course, "modality")
-    r = e.rollup("modality", "course_id").agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("enrolments"),
-        money_sum("cost").alias("fees"))
+    fine = e.groupBy("modality", "course_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                  money_sum("cost").alias("_fees"))
+    fine = _with_canonical(fine, student_course, "modality")
+    r = fine.rollup("modality", "course_id").agg(
+        F.grouping_id().alias("_g"), F.sum("_n").cast("long").alias("enrolments"),
+        F.sum("_fees").alias("fees"))
     level = F.when(F.col("_g") == 0, "course").when(F.col("_g") == 1, "modality") \
              .otherwise("total")
     return r.select(level.alias("level"), "modality", "course_id", "enrolments",
