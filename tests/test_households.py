@@ -105,3 +105,19 @@ def test_fee_quantiles_within_rank_error(t):
         assert r.guardians == n
         positions = [i + 1 for i, v in enumerate(fees) if v == r.fees_estimate]
         assert any(abs(p - r.q * n) <= 0.01 * n for p in positions), r
+
+
+def test_households_with_negative_and_huge_ids(spark):
+    # made-up ids, including negatives and ones too large to pack
+    for ids in ([-7, -4, 3, 10], [-7, 2**62, 3, 10]):
+        child = spark.createDataFrame([(i, "x", None) for i in ids],
+                                      "id long, name string, birth_date string")
+        ca = spark.createDataFrame([(100, ids[0]), (100, ids[1]), (-5, ids[2])],
+                                   "address_id long, child_id long")
+        st = spark.createDataFrame([(1, ids[2], 2**62, None, None), (2, ids[3], 2**62, None, None)],
+                                   "id long, child_id long, parent_id long, register_date date, "
+                                   "state boolean")
+        got = {(r.child_id, r.household_id, r.household_size)
+               for r in households.household_components(child, ca, st).collect()}
+        a, b, c, d = ids
+        assert got == {(a, min(a, b), 2), (b, min(a, b), 2), (c, min(c, d), 2), (d, min(c, d), 2)}
