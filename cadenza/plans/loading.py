@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -273,19 +274,27 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
     starts with the registration date, it is also the order of the batches, so
     all serials are computed in one distributed pass when the source is
     staged (partitioned by batch month, so each batch reads only its own
-    partition).  Each batch is then committed by one write job to its own
-    folder, after which a small record (batch, rows, last serial) is written
-    to ``target/_state``.  A rerun skips the batches recorded there; a batch
-    written but not recorded (a crash between the two writes) is written
-    again.  ``max_batches`` stops early, as an interrupted run would.
+    partition); a record names the completed staging.  Each batch is then
+    committed by one write job into a fresh folder, after which a small record
+    (batch, rows, last serial, folder) is written to ``target/_state``.  A
+    rerun skips the batches recorded there and continues from the last
+    recorded serial; a batch written but not recorded (a crash between the
+    two writes) is written again to a new folder, and only recorded folders
+    make up the result, so nothing is ever overwritten or deleted.
+    ``max_batches`` stops early, as an interrupted run would.
     """
     spark = student_course.sparkSession
-    stage = f"{target}/_staged"
     state_path = f"{target}/_state"
-    if not fs.exists(spark, f"{stage}/_SUCCESS"):
+    stage_record = f"{target}/_staged.json"
+    staged_at = fs.read_texts(spark, target, suffix="_staged.json")
+    if staged_at:
+        stage = json.loads(staged_at[0])["path"]
+    else:
+        stage = f"{target}/staged/attempt-{uuid.uuid4().hex[:12]}"
         numbered = assign_serial(student_course, ENROLMENT_ORDER, start=1)
         (numbered.select(F.trunc("registered_at", "month").alias("batch"), "serial", "id")
-         .write.mode("overwrite").partitionBy("batch").parquet(stage))
+         .write.mode("errorifexists").partitionBy("batch").parquet(stage))
+        fs.write_text(spark, stage_record, json.dumps({"path": stage}))
     staged = spark.read.parquet(stage)
     # One row per batch month: a small table.
     plan = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"),
@@ -293,11 +302,13 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
                                        F.max("serial").alias("last")).collect()
     plan = sorted(plan, key=lambda r: (r["batch"] is None, r["batch"] or _dt.date.min))
     done = set()
+    folders = []
     last = 0
     for text in fs.read_texts(spark, state_path):
         record = json.loads(text)
         done.add(_dt.date.fromisoformat(record["batch"]) if record["batch"] else None)
         last = max(last, int(record["last_serial"]))
+        folders.append(record["path"])
     ran = 0
     for p in plan:
         b = p["batch"]
@@ -309,17 +320,19 @@ def incremental_enrolment_load(student_course: DataFrame, target: str,
             raise RuntimeError(f"batch {b} would not continue serial {last}")
         rows = staged.where(F.col("batch").isNull() if b is None else F.col("batch") == F.lit(b))
         label = "none" if b is None else b.isoformat()
+        folder = f"{target}/data/month-{label}/attempt-{uuid.uuid4().hex[:12]}"
         rows.select(F.lit(b).cast("date").alias("batch"), "serial", "id") \
-            .write.mode("overwrite").parquet(f"{target}/data/month-{label}")
+            .write.mode("errorifexists").parquet(folder)
         last = int(p["last"])
         record = {"batch": None if b is None else b.isoformat(), "rows": int(p["rows"]),
-                  "last_serial": last}
+                  "last_serial": last, "path": folder}
         fs.write_text(spark, f"{state_path}/month-{label}.json", json.dumps(record))
+        folders.append(folder)
         ran += 1
-    if not fs.exists(spark, f"{target}/data"):
+    if not folders:
         return spark.createDataFrame([], "batch date, serial bigint, id bigint")
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{target}/data") \
-        .select(F.col("batch").cast("date").alias("batch"), "serial", "id")
+    return spark.read.parquet(*folders).select(
+        F.col("batch").cast("date").alias("batch"), "serial", "id")
 
 
 # --------------------------------------------------------------------------

@@ -27,22 +27,25 @@ def is_empty(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a progress record), replacing any older one.
+    """Write a small text file (a progress record) that must not exist yet.
 
-    The text goes to a temporary name first and is renamed into place, so a
-    reader sees either the old record or the complete new one.
+    The text goes to a uniquely named temporary file first and is renamed
+    into place, so a reader sees either no record or the complete one.
+    Nothing is ever deleted or overwritten.
     """
+    import uuid
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not record {path}")
 
 
 def read_texts(spark: SparkSession, folder: str, suffix: str = ".json") -> list[str]:

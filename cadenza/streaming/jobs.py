@@ -7,9 +7,10 @@ row lost or written twice:
 
 * append-only outputs use the file sink, whose commit log makes each batch
   exactly-once;
-* outputs that are updated (running counts) are written by ``foreachBatch`` as
-  one folder per batch id, overwritten if a batch is replayed, and read back
-  as the latest version of each key.
+* outputs that are updated (running counts) or routed to two tables are
+  written by ``foreachBatch``, one new folder per micro-batch attempt (a
+  replayed batch gets another folder with the same rows, and readers keep
+  one attempt per batch id), and read back as the latest version of each key.
 
 The ``*_job(spark, root)`` functions run the stream to completion on what is
 available (``availableNow``) and return the output as a batch DataFrame.
@@ -17,6 +18,8 @@ available (``availableNow``) and return the output as a batch DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,20 +62,38 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
     return out or f"{base}/output", checkpoint or f"{base}/checkpoint"
 
 
+def _batch_writer(path: str):
+    """foreachBatch body writing each micro-batch to a new attempt folder.
+
+    A micro-batch replayed after a failure is written again to another
+    attempt folder; readers keep one attempt per batch id (all attempts of a
+    batch hold the same rows), so nothing is overwritten or deleted.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(_attempt_folder(path, batch_id))
+    return write
+
+
+def _attempt_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}"
+
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every committed micro-batch under ``path``, one attempt per batch id;
+    keeps a ``batch_id`` column."""
+    log = spark.read.parquet(path)
+    first = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _latest(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
     """Latest version per key of a per-batch changelog written by foreachBatch."""
-    log = spark.read.parquet(path)
+    log = _read_batches(spark, path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .drop("_rn", "batch_id"))
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 # --------------------------------------------------------------------------
 # request log
 
@@ -145,7 +166,7 @@ def start_denial_windows(requests: DataFrame, route_policy: DataFrame, out: str,
                       "method", "path", "denied", "unauthenticated", "forbidden", "total"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_changelog_writer(out)))
+              .foreachBatch(_batch_writer(out)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -184,7 +205,7 @@ def start_course_occupancy(student_course: DataFrame, out: str, checkpoint: str,
               .groupBy("course_id").agg(F.count(F.lit(1)).alias("enrolled")))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_changelog_writer(out)))
+              .foreachBatch(_batch_writer(out)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -228,10 +249,10 @@ def start_enrolment_validation(student_course: DataFrame, student: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ok = F.size("rules") == 0
-        batch.where(ok).drop("rules").write.mode("overwrite").parquet(
-            f"{out}/accepted/batch_id={batch_id}")
-        batch.where(~ok).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}")
+        batch.where(ok).drop("rules").write.mode("errorifexists").parquet(
+            _attempt_folder(f"{out}/accepted", batch_id))
+        batch.where(~ok).write.mode("errorifexists").parquet(
+            _attempt_folder(f"{out}/quarantine", batch_id))
         batch.unpersist()
 
     writer = (checked.writeStream.option("checkpointLocation", checkpoint)
@@ -241,9 +262,9 @@ def start_enrolment_validation(student_course: DataFrame, student: DataFrame,
 
 def validated_enrolments(spark: SparkSession, out: str) -> DataFrame:
     """(id, accepted, rules) of every routed row."""
-    acc = spark.read.parquet(f"{out}/accepted").select(
+    acc = _read_batches(spark, f"{out}/accepted").select(
         "id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("rules"))
-    rej = spark.read.parquet(f"{out}/quarantine").select(
+    rej = _read_batches(spark, f"{out}/quarantine").select(
         "id", F.lit(False).alias("accepted"), "rules")
     return acc.unionByName(rej)
 
