@@ -164,6 +164,8 @@ def _decided_unique(requests: DataFrame, route_policy: DataFrame, secret=None) -
 
 def access_outcomes_by_route_day(requests: DataFrame, route_policy: DataFrame,
                                  secret=None) -> DataFrame:
+    """Daily counts of audit outcomes per route (method, path, status, reason)
+    over de-duplicated requests: the table behind an access dashboard."""
     d = _decided_unique(requests, route_policy, secret)
     return (d.groupBy(utc_day("ts").alias("day"), "method", "path", "status", "reason")
             .agg(F.count(F.lit(1)).alias("requests")))

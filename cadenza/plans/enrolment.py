@@ -733,14 +733,20 @@ def duplicate_learners_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolment language spellings grouped by case and accents, with each
+    group's commonest spelling."""
     return label_variants(AcademyTables(spark, root).student_course, "language")
 
 
 def modality_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolment modality spellings grouped by case and accents, with each
+    group's commonest spelling."""
     return label_variants(AcademyTables(spark, root).student_course, "modality")
 
 
 def city_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Address city spellings grouped by case and accents, with each group's
+    commonest spelling."""
     return label_variants(AcademyTables(spark, root).address, "city")
 
 

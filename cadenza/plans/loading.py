@@ -361,6 +361,8 @@ def number_teacher_assignments_job(spark: SparkSession, root: str) -> DataFrame:
 
 def append_enrolment_batch_job(spark: SparkSession, root: str,
                                target: str | None = None) -> DataFrame:
+    """Append the whole enrolment table as one all-or-nothing batch to a
+    stored enrolment table, checked against students, courses and stored ids."""
     t = AcademyTables(spark, root)
     target = target or work_path(spark, "append_enrolment_batch")
     parents = {"student": t.student.select("id"), "course": t.course.select("id")}

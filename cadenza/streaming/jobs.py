@@ -113,6 +113,8 @@ def audit_access_stream_job(spark: SparkSession, root: str, out: str | None = No
                             checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None,
                             folder: str | None = None) -> DataFrame:
+    """The audit decision for each request as the log streams in; equals the
+    batch audit, also across a stop and restart."""
     out, checkpoint = _paths(spark, "audit_access_stream", out, checkpoint)
     policy = read_table(spark, root, "route_policy")
     stream = read_stream(spark, root, "requests", max_files_per_trigger, folder)
@@ -139,6 +141,8 @@ def dedup_requests_stream_job(spark: SparkSession, root: str, out: str | None =
                               checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None,
                               folder: str | None = None) -> DataFrame:
+    """The request log de-duplicated as it streams in: each request id is
+    written once, even when a copy arrives late."""
     out, checkpoint = _paths(spark, "dedup_requests_stream", out, checkpoint)
     stream = read_stream(spark, root, "requests", max_files_per_trigger, folder)
     _run(start_dedup_stream(stream, out, checkpoint))
@@ -182,6 +186,8 @@ def denial_windows_stream_job(spark: SparkSession, root: str, out: str | None =
                               checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None,
                               folder: str | None = None) -> DataFrame:
+    """Refused requests per route in 15-minute event-time windows, kept
+    current as the log streams in, for alerting on bursts of 401 and 403."""
     out, checkpoint = _paths(spark, "denial_windows_stream", out, checkpoint)
     policy = route_requirements(read_table(spark, root, "route_policy"))
     stream = read_stream(spark, root, "requests", max_files_per_trigger, folder)
@@ -227,6 +233,8 @@ def stream_course_occupancy_job(spark: SparkSession, root: str, out: str | None
                                 checkpoint: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 folder: str | None = None) -> DataFrame:
+    """Per-course enrolment counts kept current as enrolments stream in, for a
+    live occupancy board."""
     out, checkpoint = _paths(spark, "stream_course_occupancy", out, checkpoint)
     stream = read_stream(spark, root, "student_course", max_files_per_trigger, folder)
     _run(start_course_occupancy(stream, out, checkpoint))
@@ -273,6 +281,8 @@ def stream_enrolment_validation_job(spark: SparkSession, root: str, out: str | N
                                     checkpoint: str | None = None,
                                     max_files_per_trigger: int | None = None,
                                     folder: str | None = None) -> DataFrame:
+    """Enrolments validated as they stream in, good rows routed to the
+    enrolment table and bad rows, with their rules, to a quarantine."""
     out, checkpoint = _paths(spark, "stream_enrolment_validation", out, checkpoint)
     stream = read_stream(spark, root, "student_course", max_files_per_trigger, folder)
     _run(start_enrolment_validation(stream, read_table(spark, root, "student"),
