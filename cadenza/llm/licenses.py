@@ -9,6 +9,9 @@ same place the earlier rule stays.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +81,8 @@ BASE = [("mit", "under the mit license"), ("apache-2", "apache license version 2
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GATE = rf"(?i)licen[cs]e|gpl|apache|wtfpl|cc0|cc{_BREAK}by|creative{_BREAK}commons|" \
-        rf"public{_BREAK}domain|rights{_BREAK}reserved|(?:two|three|four|2|3|4){_BREAK}clause"
+#: A text without any of these has no notice.
+_GATE = ["licen", "gpl", "apache", "wtfpl", "cc", "creative", "public", "rights", "clause"]
 
 
 def _plain(text: Column) -> Column:
@@ -155,8 +158,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     base = F.sort_array(F.concat(*(_phrase(F.col("plain"), *b) for b in BASE)))
-    gated = docs.select(F.col(id_col), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-                        F.when(text.rlike(_GATE), _plain(text)).alias("plain"))
+    counted = docs.select(F.col(id_col), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
+                          text.alias("text"), F.lower(text).alias("lower"))
+    gate = reduce(or_, (F.contains("lower", F.lit(word)) for word in _GATE))
+    gated = counted.select(id_col, "n_words", F.when(gate, _plain(F.col("text"))).alias("plain"))
     none = F.array().cast("array<struct<start: int, end: int, license: string, confidence: double>>")
     return gated.select(id_col, "n_words",
                         F.when(F.col("plain").isNull(), none).otherwise(base).alias("base"),
