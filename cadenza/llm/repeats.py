@@ -33,8 +33,9 @@ from cadenza.llm.suffixes import sort_suffixes
 GRAM = 24
 #: Bytes of a text that are hashed at once.
 CHUNK = 1 << 20
-#: Anchors sorted by one task.  A k-gram with more of them is left to Spark.
-PER_TASK = 30_000
+#: Anchors that one task sorts on average, and most for one k-gram.  More
+#: frequent k-grams are left to Spark.
+PER_TASK, PER_GRAM = 30_000, 300_000
 
 
 def anchors(text: bytes, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -53,10 +54,31 @@ def anchors(text: bytes, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.
     return where, np.concatenate(found)[first]
 
 
+def _around(text: bytes, at: int, length: int) -> bytes:
+    """The bytes of all windows that an anchor can stand for."""
+    return text[max(0, at - length + GRAM): at + length]
+
+
+def own_repeats(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Positions and hashes of a text's anchors, without those whose
+    surroundings the text had before; these come as repeated ranges."""
+    at, gram = anchors(text, length)
+    _, kind, times = np.unique(gram, return_inverse=True, return_counts=True)
+    new, seen, spans = np.ones(len(at), bool), set(), []
+    for i in np.flatnonzero(times[kind] > 1).tolist():
+        p = int(at[i])
+        key = (min(p, length - GRAM), _around(text, p, length))
+        if key in seen:
+            new[i] = False
+            spans.append((p - key[0], min(p + length, len(text))))
+        seen.add(key)
+    return at[new], gram[new], merged(spans)
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchors(text, length) for text in batch["text"]]
+            found = [own_repeats(text, length)[:2] for text in batch["text"]]
             if found:
                 at, gram = map(np.concatenate, zip(*found))
                 yield pd.DataFrame({"id": np.repeat(batch["id"], [len(a) for a, _ in found]),
@@ -65,17 +87,17 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _with_context(docs: DataFrame, length: int) -> DataFrame:
-    """Each anchor with the bytes of all windows it can stand for: ``lead``
-    bytes before it and ``rest`` from it on.  ``near`` identifies them, and a
-    task that has just sent the same bytes leaves ``around`` null, but for
-    frequent anchors."""
+    """Each anchor with ``lead`` bytes before it and ``rest`` from it on, which
+    hold all windows it can stand for.  ``near`` identifies them, and a task
+    that has just sent the same bytes leaves ``around`` null, but for frequent
+    anchors."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: set[int] = set()
         for batch in batches:
             near, around = [], []
             for text, places, frequent in zip(batch["text"], batch["at"], batch["often"]):
                 for p, often in zip(places.tolist(), frequent.tolist()):
-                    part = text[max(0, p - length + GRAM): p + length]
+                    part = _around(text, p, length)
                     key = int.from_bytes(hashlib.blake2b(
                         part, digest_size=8, salt=min(p, length).to_bytes(8)).digest(), signed=True)
                     near.append(key)
@@ -83,30 +105,32 @@ def _with_context(docs: DataFrame, length: int) -> DataFrame:
                     sent.add(key)
             if near:
                 many = batch["at"].map(len)
-                at, gram, often = (np.concatenate(batch[c].to_list()) for c in ("at", "gram", "often"))
+                at, task, often = (np.concatenate(batch[c].to_list()) for c in ("at", "task", "often"))
                 yield pd.DataFrame({
-                    "id": np.repeat(batch["id"], many), "at": at, "gram": gram, "often": often,
+                    "id": np.repeat(batch["id"], many), "at": at, "task": task, "often": often,
                     "lead": np.minimum(at, length - GRAM),
                     "rest": np.minimum(np.repeat(batch["text"].map(len), many) - at, length),
                     "near": near, "around": around})
             if len(sent) > 1_000_000:
                 sent.clear()
-    return docs.select("id", "text", "places.at", "places.gram", "places.often").mapInPandas(
-        rows, "id long, at long, gram long, often boolean, lead long, rest long, near long, "
+    return docs.select("id", "text", "places.at", "places.task", "places.often").mapInPandas(
+        rows, "id long, at long, task long, often boolean, lead long, rest long, near long, "
               "around binary")
 
 
 def _repeated_in_task(length: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["gram", "id", "at"], ignore_index=True)
+        rows = rows.sort_values(["id", "at"], ignore_index=True)
         # Anchors in the same surroundings: all but the first repeat all of it.
-        kinds = rows.groupby(["gram", "near"], sort=False)
-        first = ~rows.duplicated(["gram", "near"]).to_numpy()
+        first = ~rows.duplicated("near").to_numpy()
         again = rows[~first]
         whole = pd.DataFrame({"id": again["id"], "start": again["at"] - again["lead"],
                               "end": again["at"] + again["rest"]})
-        rows = rows.assign(around=kinds["around"].transform("first"))[first]
-        rows = rows[rows.duplicated("gram", keep=False)].reset_index(drop=True)
+        rows = rows.assign(around=rows.groupby("near")["around"].transform("first"))[first]
+        grams = [a[n: n + GRAM] for a, n in zip(rows["around"], rows["lead"])]
+        rows = rows.assign(gram=pd.factorize(np.array(grams, object))[0])
+        rows = rows[rows.duplicated("gram", keep=False)].sort_values(
+            "gram", kind="stable", ignore_index=True)
         n = len(rows)
         if not n:
             return whole
@@ -149,23 +173,22 @@ def _repeated_by_window(rows: DataFrame, length: int) -> DataFrame:
             .select("id", "start", (F.col("start") + length).alias("end")))
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, per_task: int = PER_TASK) -> DataFrame:
+def _spans_by_anchor(docs: DataFrame, length: int, per_gram: int) -> DataFrame:
     """(id, start, end): byte ranges of ``docs`` (id, text binary, no nulls)
-    covered by strings of ``length`` bytes that occur earlier.  Ranges of one
-    document may overlap."""
+    covered by strings of ``length`` bytes that occur earlier, but for those in
+    ``own_repeats``.  Ranges of one document may overlap."""
     found = _anchor_rows(docs, length)
     repeated = (found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
                 .select("gram", "n").checkpoint())
     total = repeated.agg(F.sum("n")).first()[0] or 0
+    task = F.pmod(F.xxhash64("gram"), F.lit(1 + total // PER_TASK)).alias("task")
     places = (found.join(repeated, "gram").groupBy("id")
-              .agg(F.collect_list(F.struct("at", "gram", (F.col("n") > per_task).alias("often")))
+              .agg(F.collect_list(F.struct("at", task, (F.col("n") > per_gram).alias("often")))
                    .alias("places")))
     around = _with_context(docs.join(places, "id"), length)
-    tasks = F.lit(1 + total // per_task)
-    settled = (around.where("NOT often").withColumn("task", F.pmod(F.xxhash64("gram"), tasks))
-               .groupBy("task").applyInPandas(_repeated_in_task(length),
+    settled = (around.where("NOT often").groupBy("task").applyInPandas(_repeated_in_task(length),
                                               "id long, start long, end long"))
-    if repeated.where(F.col("n") > per_task).isEmpty():
+    if repeated.where(F.col("n") > per_gram).isEmpty():
         return settled
     return settled.union(_repeated_by_window(around.where("often"), length))
 
@@ -188,7 +211,7 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                   text_col: str = "text", per_task: int = PER_TASK) -> DataFrame:
+                   text_col: str = "text", per_gram: int = PER_GRAM) -> DataFrame:
     """Cut every string of ``length`` bytes that occurs earlier in the corpus.
 
     Returns (id, n_bytes, spans, kept), one row per input row: the removed
@@ -204,13 +227,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     named = texts.where("id IS NOT NULL")
-    spans = (repeated_spans(named, length, per_task)
+    spans = (_spans_by_anchor(named, length, per_gram)
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            gone = [merged([(s["start"], min(s["end"], len(t))) for s in found if s["start"] < len(t)])
-                    if found is not None else [] for t, found in zip(batch["text"], batch["found"])]
+            gone = [merged(own_repeats(t, length)[2] + [
+                (s["start"], min(s["end"], len(t))) for s in (found if found is not None else ())
+                if s["start"] < len(t)]) for t, found in zip(batch["text"], batch["found"])]
             yield pd.DataFrame({
                 "id": batch["id"], "n_bytes": [len(t) for t in batch["text"]],
                 "spans": [[{"start": a, "end": b} for a, b in s] for s in gone],
