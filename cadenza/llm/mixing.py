@@ -38,26 +38,28 @@ def _targets(sources: DataFrame, weights: tuple[float, ...], share: float, cap:
 def _thresholds(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """(place, below): the hash below which a source's documents add up as near
     as possible to ``rest`` words."""
-    open_ = wanted.select("place", "rest", F.lit(0).cast("long").alias("prefix"))
-    done = None
+    done = edge = None
     for used in range(STEP, BITS + 1, STEP):
         shift = BITS - used
-        bucket = F.shiftright("hash", shift)
-        inside = (sizes.join(open_, "place")
-                  .where(F.shiftright("hash", shift + STEP) == F.col("prefix"))
-                  .groupBy("place", "rest", bucket.alias("prefix"))
-                  .agg(F.sum("size").alias("words"), F.countDistinct("hash").alias("hashes")))
+        rows, keys = sizes.withColumn("prefix", F.shiftright("hash", shift)), ["place", "prefix"]
+        if edge is not None:
+            rows = (rows.withColumn("range", F.shiftright("prefix", STEP))
+                    .join(edge.select("place", F.col("prefix").alias("range")), ["place", "range"]))
+        # Sums come first, so that a large source is one row per range.
+        sums = rows.groupBy(*keys).agg(F.sum("size").alias("words"),
+                                       (F.min("hash") == F.max("hash")).alias("single"))
         before = F.sum("words").over(Window.partitionBy("place").orderBy("prefix")) - F.col("words")
-        edge = (inside.withColumn("before", before)
-                .where("before <= rest AND before + words > rest")
-                .select("place", "prefix", "words", "hashes",
-                        (F.col("rest") - F.col("before")).alias("rest")).checkpoint())
-        last = (F.col("hashes") == 1) | F.lit(shift == 0)
+        open_ = wanted if edge is None else edge
+        found = (sums.withColumn("before", before).join(open_.select("place", "rest"), "place")
+                 .where("before <= rest AND before + words > rest")
+                 .select("place", "prefix", "words", "single",
+                         (F.col("rest") - F.col("before")).alias("rest")).checkpoint())
+        last = F.col("single") | F.lit(shift == 0)
         nearest = F.col("prefix") + (2 * F.col("rest") >= F.col("words")).cast("long")
-        settled = edge.where(last).select("place", F.shiftleft(nearest, shift).alias("below"))
+        settled = found.where(last).select("place", F.shiftleft(nearest, shift).alias("below"))
         done = settled if done is None else done.union(settled)
-        open_ = edge.where(~last).select("place", "rest", "prefix")
-        if open_.isEmpty():
+        edge = found.where(~last)
+        if edge.isEmpty():
             break
     return done
 
