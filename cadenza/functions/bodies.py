@@ -11,6 +11,8 @@ Arrow-batched pandas UDF that only ever sees the bodies that need parsing.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +41,44 @@ def _json_top_level(text):
     return "scalar"
 
 
-def _deep_json_top_level(text: str):
-    """Validate nesting deeper than Python's recursion limit by peeling one
-    level of brackets at a time (JSON.parse accepts any depth)."""
-    import sys
-    old = sys.getrecursionlimit()
-    try:
-        sys.setrecursionlimit(max(old, len(text) + 1000))
-        value = parse_json_text(text)
-    except Exception:
-        return "invalid"
-    finally:
-        sys.setrecursionlimit(old)
-    return "object" if isinstance(value, dict) else "array" if isinstance(value, list) \
-        else "scalar"
+_SPACE = r"[ \t\n\r]*"
+_TOKEN = re.compile(_SPACE + r"""(?:(?P<mark>[][{},:])
+    |(?P<string>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")
+    |(?P<other>-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))"""
+                    .replace("\n    ", "") + _SPACE)
+
+
+def _deep_json_top_level(text: str) -> str:
+    """The same for JSON nested deeper than Python's parser goes: one pass over
+    the tokens with a stack of open brackets."""
+    stack, expected, at = [], {"value"}, 0
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if token is None:
+            return "invalid"
+        at, mark = token.end(), token["mark"]
+        if mark in ("[", "{"):
+            if "value" not in expected:
+                return "invalid"
+            stack.append(mark)
+            expected = {"value", "]"} if mark == "[" else {"key", "}"}
+        elif mark is None:
+            if "value" in expected:
+                expected = {",", stack[-1] == "[" and "]" or "}"} if stack else set()
+            elif "key" in expected and token["string"]:
+                expected = {":"}
+            else:
+                return "invalid"
+        elif mark not in expected:
+            return "invalid"
+        elif mark == ":":
+            expected = {"value"}
+        elif mark == ",":
+            expected = {"value"} if stack[-1] == "[" else {"key"}
+        else:
+            stack.pop()
+            expected = {",", stack[-1] == "[" and "]" or "}"} if stack else set()
+    return "invalid" if expected else "array" if text.lstrip()[0] == "[" else "object"
 
 
 @F.pandas_udf(T.StringType())
@@ -61,6 +87,10 @@ def json_top_level(bodies: pd.Series) -> pd.Series:
     return bodies.map(_json_top_level, na_action="ignore")
 
 
+# Keeps a filter on the result from running the check a second time.
+json_top_level = json_top_level.asNondeterministic()
+
+
 def is_json_content(content_type: Column | str) -> Column:
     ct = F.col(content_type) if isinstance(content_type, str) else content_type
     media = F.regexp_replace(F.split_part(ct, F.lit(";"), F.lit(1)), r"^\s+|\s+$", "")

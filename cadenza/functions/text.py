@@ -28,7 +28,7 @@ def normalise_name(c: Column | str) -> Column:
 
 def rtrim_spaces(c: Column | str) -> Column:
     """Remove trailing U+0020 spaces only (tabs and other blanks stay)."""
-    return F.regexp_replace(_c(c), " +$", "")
+    return F.rtrim(_c(c))
 
 
 def over_limit(c: Column | str, limit: int) -> Column:

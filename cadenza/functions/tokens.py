@@ -58,9 +58,14 @@ def _raise_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def _parse_int(digits: str) -> int | float:
+    # Python limits the digits of an int; no id or time has so many.
+    return int(digits) if len(digits) < 1000 else float(digits)
+
+
 def parse_json_text(text: str):
     """Parse one JSON text as JavaScript's JSON.parse does (no NaN/Infinity)."""
-    return json.loads(text, parse_constant=_raise_constant)
+    return json.loads(text, parse_constant=_raise_constant, parse_int=_parse_int)
 
 
 def _decode_segment(seg: str):
@@ -82,8 +87,6 @@ def _inspect(token: str, key: bytes):
     absent, or the string 'bad' when present but not a number.
     """
     parts = token.split(".")
-    if len(parts) != 3:
-        return None, "format", None, None, None, None
     try:
         header = _decode_segment(parts[0])
     except Exception:
@@ -92,7 +95,7 @@ def _inspect(token: str, key: bytes):
         return None, "format", None, None, None, None
     alg = header.get("alg")
     alg = alg if isinstance(alg, str) else None
-    if alg not in ALGORITHMS:
+    if len(parts) != 3 or alg not in ALGORITHMS:
         return alg, "format", None, None, None, None
     try:
         payload = _decode_segment(parts[1])
@@ -167,7 +170,8 @@ def make_verifier(secret: str | bytes | None = None):
         return pd.DataFrame({"valid": valid, "alg": alg, "failure": failure,
                              "payload_id": pd.array(pid, dtype="Int64"), "role": role})
 
-    return verify_token
+    # Keeps a filter on the result from running the check a second time.
+    return verify_token.asNondeterministic()
 
 
 def verify_tokens(df, token: Column | str, secret: str | bytes | None = None,

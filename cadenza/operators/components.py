@@ -61,8 +61,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return e.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst) and ``nodes``;
     the component is the smallest node of its connected component."""
     e = (edges.select("src", "dst")
@@ -71,12 +70,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     # Orient every edge from the larger to the smaller node.
     e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
          .distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # A star: every non-centre node has one edge, to its component's centre.
     labelled = e.groupBy("src").agg(F.min("dst").alias("component")) \
                 .select(F.col("src").alias("node"), "component")

@@ -53,8 +53,13 @@ def _missing_flag(df: DataFrame, column: str, parent_ids: DataFrame, flag: str)
     """Add boolean ``flag``: non-null ``column`` names no value of ``parent_ids``."""
     ids = (parent_ids.select(F.col(parent_ids.columns[0]).alias("_p"))
            .where(F.col("_p").isNotNull()).distinct()
-           .select("_p", F.lit(True).alias("_found")))
-    joined = df.join(ids, df[column] == ids["_p"], "left").drop("_p")
+           # Always 0, but not a constant, so that it stays part of the join key.
+           .select("_p", F.lit(True).alias("_found"), (F.xxhash64("_p") * 0).alias("_zero")))
+    # Null references match nothing; the salt spreads them over all tasks.
+    salt = F.when(df[column].isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
+    salted = df.withColumn("_salt", salt)
+    joined = (salted.join(ids, (salted[column] == ids["_p"]) & (salted["_salt"] == ids["_zero"]), "left")
+              .drop("_p", "_zero", "_salt"))
     return (joined.withColumn(flag, F.col(column).isNotNull() & F.col("_found").isNull())
             .drop("_found"))
 

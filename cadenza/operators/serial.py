@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import checkpoint_root
-from cadenza.operators.joins import checked_broadcast
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -62,11 +61,10 @@ def assign_serial(df: DataFrame, order_by: list[str | Column], start: int | Colu
     offsets = counts.select(*block, "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    # One row per partition and group boundary: small, so it is materialised
-    # once and then broadcast after a size check.
+    # One row per partition and group boundary, materialised once.
     offsets = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(block)],
                              "_first", "_before").checkpoint(eager=True)
-    small = checked_broadcast(offsets)
+    small = offsets
     cond = [ranged[c].eqNullSafe(small[f"_k{i}"]) for i, c in enumerate(block)]
     joined = ranged.join(small, on=cond, how="inner")
     serial = (start_col + F.col("_before") + F.col("_local") - F.col("_first")).cast("long")

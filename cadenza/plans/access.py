@@ -21,7 +21,6 @@ from cadenza.config import ROLE_PRESETS
 from cadenza.functions.bodies import parse_json_body
 from cadenza.functions.dates import utc_day, utc_hour, utc_month_text
 from cadenza.functions.tokens import extract_bearer, project_claims, verify_tokens
-from cadenza.operators.joins import checked_broadcast
 from cadenza.operators.ordering import prior_max
 from cadenza.operators.sessions import sessionize
 from cadenza.session import work_path
@@ -107,7 +106,7 @@ def decide(requests: DataFrame, route_policy: DataFrame, secret=None) -> DataFra
     whose token was checked and valid.  The token UDF receives only the tokens
     that the decision actually needs.
     """
-    policy = checked_broadcast(route_requirements(route_policy))
+    policy = route_requirements(route_policy)
     r = parse_json_body(requests.join(policy, ["method", "path"], "left"))
     protected = F.col("required_role").isNotNull()
     body_ok = F.col("body_status") == 200
@@ -187,7 +186,7 @@ def role_claim_mismatch(requests: DataFrame, users: DataFrame, roles: DataFrame,
               .groupBy("user_id", F.col("role").alias("claimed_role"))
               .agg(F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_seen"),
                    F.max("ts").alias("last_seen")))
-    r = checked_broadcast(roles.select(F.col("id").alias("role_id"), "role"))
+    r = roles.select(F.col("id").alias("role_id"), "role")
     stored = (users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id"), "role_id")
               .join(r, "role_id", "left")
               .groupBy("user_id").agg(F.sort_array(F.collect_set("role")).alias("stored_roles")))

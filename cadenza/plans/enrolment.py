@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from cadenza.functions.dates import completed_years, month_start, strict_date
 from cadenza.functions.money import as_double, money_sum, money_times
 from cadenza.operators.dedup import min_non_null_per_key, smallest_per_key
-from cadenza.operators.joins import checked_broadcast
 from cadenza.operators.serial import assign_serial
 from cadenza.operators.variants import label_variants
 from cadenza.sources.tables import AcademyTables
@@ -32,6 +31,8 @@ from cadenza.sources.tables import AcademyTables
 AGE_REFERENCE_DATE = _dt.date(2025, 7, 19)
 #: Reference date of the dormant-student report.
 DORMANT_AS_OF = _dt.date(2025, 12, 31)
+#: The last complete month from which demand is forecast.
+FORECAST_AS_OF = _dt.date(2025, 12, 31)
 #: Age of majority: exactly 18 is adult.
 ADULT_AGE = 18
 #: Course names carry an inclusive age band such as "5-7 años".
@@ -110,7 +111,7 @@ def course_bands(course: DataFrame) -> DataFrame:
 
 def user_roles(users: DataFrame, roles: DataFrame) -> DataFrame:
     """Every users row with its role name; the password never leaves."""
-    r = checked_broadcast(roles.select(F.col("id").alias("role_id"), "role"))
+    r = roles.select(F.col("id").alias("role_id"), "role")
     return (users.select("id", "name", "last_name", "phone", "email", "role_id")
             .join(r, "role_id", "left")
             .select("id", "name", "last_name", "phone", "email", "role_id", "role"))
@@ -242,8 +243,8 @@ def enrollment_roster(student_course: DataFrame, student: DataFrame, child: Data
     info = (picked.join(learner_names(child), "child_id", "left")
             .join(guardian_names(users), "parent_id", "left")
             .select("student_id", "learner_name", "parent_id", "guardian_name", "state"))
-    names = checked_broadcast(course.select(F.col("id").alias("course_id"),
-                                            F.col("name").alias("course_name")))
+    names = course.select(F.col("id").alias("course_id"),
+                                            F.col("name").alias("course_name"))
     e = enrolments(student_course)
     return (e.join(info, "student_id", "left").join(names, "course_id", "left")
             .select(F.col("id").alias("enrolment_id"), "student_id", "learner_name",
@@ -258,7 +259,7 @@ def seat_order(course: DataFrame, student_course: DataFrame) -> DataFrame:
          .join(known_ids(course, alias="course_id"), "course_id", "left_semi"))
     seated = assign_serial(e, ["registered_at", "id", "student_id", "modality", "language"],
                            partition_by=["course_id"], serial_col="seat")
-    return (seated.join(checked_broadcast(c), "course_id")
+    return (seated.join(c, "course_id")
             .select("course_id", "seat", F.col("id").alias("enrolment_id"), "student_id",
                     "registered_at", (F.col("seat") > F.col("capacity")).alias("over_capacity")))
 
@@ -267,7 +268,7 @@ def guardian_accounts(student: DataFrame, student_course: DataFrame,
                       course: DataFrame) -> DataFrame:
     """Per guardian (NULL included): students, enrolments and exact fees."""
     guardians = student.select(F.col("id").alias("student_id"), "parent_id").distinct()
-    costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    costs = course.select(F.col("id").alias("course_id"), "cost")
     e = enrolments(student_course).select("student_id", "course_id")
     e = e.join(guardians.where(F.col("student_id").isNotNull()), "student_id", "left")
     e = e.join(costs, "course_id", "left")
@@ -302,13 +303,13 @@ def age_band_fit(student_course: DataFrame, student: DataFrame, child: DataFrame
     bands = course_bands(course).select("course_id", "band_lo", "band_hi")
     aged = (enrolment_ages(student_course, student, child)
             .join(known_ids(course, alias="course_id"), "course_id", "left_semi")
-            .join(checked_broadcast(bands), "course_id", "left"))
+            .join(bands, "course_id", "left"))
     # Fitting bands per distinct age: both sides are small (distinct ages and
     # distinct bands), so the range join never touches the enrolments.
     distinct_bands = (bands.where(F.col("band_lo").isNotNull())
                       .select("band_lo", "band_hi").distinct())
     ages = aged.select("age_years").where(F.col("age_years").isNotNull()).distinct()
-    fitting = (ages.join(checked_broadcast(distinct_bands),
+    fitting = (ages.join(distinct_bands,
                          (F.col("age_years") >= F.col("band_lo"))
                          & (F.col("age_years") <= F.col("band_hi")))
                .groupBy("age_years")
@@ -439,7 +440,7 @@ def dormant_students(student: DataFrame, student_course: DataFrame,
 
 def course_revenue_by_month(student_course: DataFrame, course: DataFrame) -> DataFrame:
     """Enrolments and exact fees per course and month of registration."""
-    c = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    c = course.select(F.col("id").alias("course_id"), "cost")
     e = enrolments(student_course).where(F.col("registered_at").isNotNull())
     counts = (e.groupBy("course_id", month_start("registered_at").alias("month"))
               .agg(F.count(F.lit(1)).alias("enrolments")))
@@ -487,7 +488,7 @@ def enrolment_cube(student_course: DataFrame, course: DataFrame) -> DataFrame:
     language) with partial sums, so the label mapping and the cube's eightfold
     expansion work on that small table rather than on every enrolment.
     """
-    costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    costs = course.select(F.col("id").alias("course_id"), "cost")
     e = enrolments(student_course).join(costs, "course_id", "left")
     fine = e.groupBy(F.date_format("registered_at", "yyyy-MM").alias("month"),
                      "modality", "language").agg(F.count(F.lit(1)).alias("_n"),
@@ -507,7 +508,7 @@ def fees_rollup(student_course: DataFrame, course: DataFrame) -> DataFrame:
     Pre-aggregated per (raw modality, course) before the label mapping and the
     rollup, as in ``enrolment_cube``.
     """
-    costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    costs = course.select(F.col("id").alias("course_id"), "cost")
     e = enrolments(student_course).join(costs, "course_id")
     fine = e.groupBy("modality", "course_id").agg(F.count(F.lit(1)).alias("_n"),
                                                   money_sum("cost").alias("_fees"))
@@ -551,13 +552,15 @@ def users_export_masked(users: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def enrolment_demand_forecast(student_course: DataFrame, course: DataFrame,
-                              history_months: int = 12) -> DataFrame:
-    """Next month's enrolments per course from a least-squares trend.
+                              history_months: int = 12,
+                              as_of: _dt.date = FORECAST_AS_OF) -> DataFrame:
+    """Enrolments per course in the month after ``as_of``, from a least-squares
+    trend.
 
     For every known course, monthly enrolment counts over the last
-    ``history_months`` months of the log (months without enrolments count 0)
-    are fitted with a straight line; the forecast is the line one month past
-    the last month, floored at zero.  Months are numbered x = -(h-1)..0, so the
+    ``history_months`` months up to that of ``as_of`` (months without enrolments
+    count 0) are fitted with a straight line; the forecast is the line one month
+    further on, floored at zero.  Later enrolments are left out.  Months are numbered x = -(h-1)..0, so the
     sums over x are constants and only the sums of y and x*y come from the
     data: the fit is one partial-aggregating ``groupBy``.
     """
@@ -565,9 +568,9 @@ def enrolment_demand_forecast(student_course: DataFrame, course: DataFrame,
          .join(known_ids(course, alias="course_id"), "course_id", "left_semi"))
     monthly = e.groupBy("course_id", month_start("registered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"))
-    last_month = monthly.agg(F.max("month")).scalar()
+    last_month = F.lit(as_of.replace(day=1))
     x = F.months_between("month", last_month).cast("double")
-    recent = monthly.where(x > -history_months)
+    recent = monthly.where((x > -history_months) & (x <= 0))
     sums = recent.groupBy("course_id").agg(
         F.sum("n").cast("double").alias("sy"),
         F.sum(x * F.col("n")).alias("sxy"),
@@ -776,7 +779,7 @@ def guardian_monthly_fees(student: DataFrame, student_course: DataFrame,
     guardians = (student.select(F.col("id").alias("student_id"), "parent_id")
                  .where(F.col("student_id").isNotNull() & F.col("parent_id").isNotNull())
                  .distinct())
-    costs = checked_broadcast(course.select(F.col("id").alias("course_id"), "cost"))
+    costs = course.select(F.col("id").alias("course_id"), "cost")
     e = (enrolments(student_course).where(F.col("registered_at").isNotNull())
          .select("student_id", "course_id", month_start("registered_at").alias("month"))
          .join(costs, "course_id"))

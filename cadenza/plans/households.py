@@ -17,21 +17,15 @@ SAMPLE_SIZE = 10
 SAMPLE_SEED = 20250719
 
 
-#: Ids below this magnitude are packed into one long per node (id * 3 + kind);
-#: larger ids fall back to text node names.
-_PACKABLE = 1 << 61
-
-
 def household_components(child: DataFrame, child_address: DataFrame,
                          student: DataFrame) -> DataFrame:
     """Learners grouped into households through shared addresses or guardians.
 
     Graph nodes are learners, addresses and guardians, each shared address or
     guardian linked to its learners; a household is the set of learners of one
-    connected component, named by its smallest learner id.  Nodes are packed
-    into longs (id * 3 + 0, 1 or 2 for learner, address, guardian) when every
-    id is small enough, which is checked first; otherwise they are named by
-    text ('c<id>', 'a<id>', 'g<id>').
+    connected component, named by its smallest learner id.  Nodes are numbered
+    id * 3 + 0, 1 or 2 for learner, address and guardian, as decimals, which
+    hold this for every id.
     """
     learners = known_ids(child, alias="child_id")
     via_address = (child_address.select("child_id", F.col("address_id").alias("other"))
@@ -40,21 +34,11 @@ def household_components(child: DataFrame, child_address: DataFrame,
     via_guardian = (student.select("child_id", F.col("parent_id").alias("other"))
                     .where(F.col("other").isNotNull())
                     .join(learners, "child_id", "left_semi"))
-    ids = (via_address.select(F.abs("child_id").alias("v"))
-           .unionByName(via_address.select(F.abs("other").alias("v")))
-           .unionByName(via_guardian.select(F.abs("other").alias("v"))))
-    biggest = ids.agg(F.max("v")).first()[0]
-    if biggest is None or biggest < _PACKABLE:
-        def node(kind: int, col: str):
-            return F.col(col) * 3 + kind
-
-        is_learner = F.pmod(F.col("node"), F.lit(3)) == 0
-        learner_id = F.expr("node div 3")  # exact: learner nodes are multiples of 3
-    else:
-        def node(kind: int, col: str):
-            return F.concat(F.lit("cag"[kind]), F.col(col).cast("string"))
-        is_learner = F.col("node").startswith("c")
-        learner_id = F.substring("node", 2, 40).cast("long")
+
+    def node(kind: int, col: str):
+        return (F.col(col).cast("decimal(20,0)") * 3 + kind).cast("decimal(22,0)")
+    is_learner = F.col("node") % 3 == 0
+    learner_id = F.expr("node div 3")  # exact: learner nodes are multiples of 3
     edges = (via_address.select(node(0, "child_id").alias("src"), node(1, "other").alias("dst"))
              .unionByName(via_guardian.select(node(0, "child_id").alias("src"),
                                               node(2, "other").alias("dst"))))

@@ -18,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern in which a Spark write has finished."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(f.getPath().getParent()) for f in fs.globStatus(p) or [])
+
+
 def is_empty(spark: SparkSession, path: str) -> bool:
     """True when ``path`` does not exist or is a folder with no entries."""
     fs, p = _fs(spark, path)

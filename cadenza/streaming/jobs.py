@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.operators import integrity as rules
 from cadenza.plans.access import AUDIT_COLUMNS, decide, route_requirements
 from cadenza.session import work_path
+from cadenza.sources.fs import finished_folders, is_folder
 from cadenza.sources.tables import read_table
 from cadenza.specs import REQUESTS_SCHEMA, STAGED_SCHEMAS, STUDENT_COURSE
 
@@ -40,12 +41,15 @@ DENIAL_WINDOW = "15 minutes"
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None,
                 folder: str | None = None) -> DataFrame:
-    """Stream table ``name``: the file ``<root>/<name>.parquet`` (picked among
-    the other tables by a file-name filter), or every Parquet file arriving in
+    """Stream table ``name``: the part files in the folder
+    ``<root>/<name>.parquet``, or the one file of that name (picked among the
+    other tables by a file-name filter), or every Parquet file arriving in
     ``folder`` when one is given."""
     reader = spark.readStream.schema(STAGED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if folder is None and is_folder(spark, f"{root}/{name}.parquet"):
+        folder = f"{root}/{name}.parquet"
     if folder:
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -79,11 +83,11 @@ def _attempt_folder(path: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed micro-batch under ``path``, one attempt per batch id;
+    """Every micro-batch under ``path``, from one attempt whose write finished;
     keeps a ``batch_id`` column."""
-    log = spark.read.parquet(path)
-    first = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    attempts = finished_folders(spark, f"{path}/batch_id=*/attempt=*")
+    chosen = {folder.rsplit("/", 1)[0]: folder for folder in attempts}
+    return spark.read.option("basePath", path).parquet(*chosen.values()).drop("attempt")
 
 
 def _latest(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
@@ -217,9 +221,9 @@ def start_course_occupancy(student_course: DataFrame, out: str, checkpoint: str,
 
 def course_occupancy_board(spark: SparkSession, course: DataFrame, out: str) -> DataFrame:
     """Every course with its current enrolled count and excess over capacity."""
-    try:
+    if finished_folders(spark, f"{out}/batch_id=*/attempt=*"):
         latest = _latest(out, spark, ["course_id"])
-    except Exception:  # nothing committed yet
+    else:
         latest = spark.createDataFrame([], "course_id bigint, enrolled bigint")
     c = course.select(F.col("id").alias("course_id"), "capacity")
     enrolled = F.coalesce("enrolled", F.lit(0)).cast("long")

@@ -121,7 +121,7 @@ def test_token_verification_failures(log):
     assert got[1] == (True, "HS256", None)
     assert got[4] == (False, "HS256", "signature")
     assert got[6] == (False, "none", "format")
-    assert got[7] == (False, None, "format")
+    assert got[7] == (False, "HS256", "format")
     assert got[8] == (False, "HS256", "expired")
     assert got[9] == (False, "HS256", "not_yet_valid")
     assert got[36][2] == "expired"

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from cadenza.plans import enrolment
 from cadenza.sources.tables import AcademyTables
@@ -20,7 +19,7 @@ def monthly_counts(sc: pd.DataFrame, course_ids) -> pd.DataFrame:
 
 def brute_forecast(sc: pd.DataFrame, course_ids, months: int = 12) -> dict:
     counts = monthly_counts(sc, course_ids)
-    last = counts.index.get_level_values("month").max()
+    last = pd.Period(enrolment.FORECAST_AS_OF, "M")
     xs = np.arange(-(months - 1), 1, dtype=float)
     out = {}
     for c in course_ids:
@@ -41,22 +40,15 @@ def test_forecast_matches_least_squares(spark, sf001):
     assert all(abs(got[c] - want[c]) <= 0.011 for c in want)
 
 
-def test_forecast_on_held_out_month(spark, sf001):
+def test_forecast_beats_repeating_the_last_month(spark, sf001):
     t = AcademyTables(spark, sf001)
-    # Hold out the latest month that still carries the bulk of the traffic (the
-    # log's tail thins out to single rows, which says nothing about accuracy).
-    monthly = (t.student_course.where(F.col("registered_at").isNotNull())
-               .groupBy(F.trunc("registered_at", "month").alias("m")).count().collect())
-    peak = max(r["count"] for r in monthly)
-    last = max(r.m for r in monthly if r["count"] >= peak / 2)
-    history = t.student_course.where(F.col("registered_at") < F.lit(last))
-    actual = (t.student_course.dropDuplicates()
-              .where(F.trunc("registered_at", "month") == F.lit(last))
-              .groupBy("course_id").count())
-    actual = {r.course_id: r["count"] for r in actual.collect()}
-    fc = {r.course_id: r.forecast for r in
-          enrolment.enrolment_demand_forecast(history, t.course).collect()}
-    ids = list(fc)
-    err = np.mean([abs(fc[c] - actual.get(c, 0)) for c in ids])
-    zero = np.mean([actual.get(c, 0) for c in ids])
-    assert err < zero
+    ids = [r.id for r in t.course.select("id").collect()]
+    counts = monthly_counts(t.student_course.toPandas(), ids)
+    ours, repeated = [], []
+    for month in pd.period_range("2025-03", "2025-12", freq="M"):
+        as_of = (month - 1).end_time.date()
+        for r in enrolment.enrolment_demand_forecast(t.student_course, t.course, as_of=as_of).collect():
+            actual = counts.get((r.course_id, month), 0)
+            ours.append(abs(r.forecast - actual))
+            repeated.append(abs(counts.get((r.course_id, month - 1), 0) - actual))
+    assert np.mean(ours) < np.mean(repeated)
