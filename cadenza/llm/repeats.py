@@ -8,18 +8,20 @@ each window of ``length`` bytes is represented by its anchor, the k-gram in it
 with the smallest hash.  Equal windows have equal anchors at equal offsets, and
 one anchor stands for dozens of windows, so:
 
-1. only anchors are counted, and only repeated ones go on, with the bytes
+1. documents that are whole copies of an earlier one are settled by a digest;
+2. only anchors are counted, and only repeated ones go on, with the bytes
    around them;
-2. anchors are dealt out by k-gram, and each task sorts what follows and what
+3. anchors are dealt out by k-gram, and each task sorts what follows and what
    precedes them as suffixes (see ``suffixes``).  Both orders give, for every
    offset, which anchors have equal windows there, and so which windows
    occurred before;
-3. an anchor too frequent for one task has its windows grouped by Spark.
+4. an anchor too frequent for one task has its windows grouped by Spark.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,52 +83,67 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             found = [own_repeats(text, length)[:2] for text in batch["text"]]
             if found:
                 at, gram = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"id": np.repeat(batch["id"], [len(a) for a, _ in found]),
-                                    "at": at, "gram": gram.view(np.int64)})
-    return docs.mapInPandas(rows, "id long, at long, gram long")
-
-
-def _with_context(docs: DataFrame, length: int) -> DataFrame:
-    """Each anchor with ``lead`` bytes before it and ``rest`` from it on, which
-    hold all windows it can stand for.  ``near`` identifies them, and a task
-    that has just sent the same bytes leaves ``around`` null, but for frequent
-    anchors."""
+                yield pd.DataFrame({"gram": gram.view(np.int64),
+                                    "id": np.repeat(batch["id"], [len(a) for a, _ in found]),
+                                    "at": at})
+    # A hash next to the id compresses better in a shuffle than between small numbers.
+    return docs.mapInPandas(rows, "gram long, id long, at long")
+
+
+def _later_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(id, end): documents of ``length`` bytes or more whose whole text a
+    document with a smaller id has.  An id with other texts too is left out."""
+    texts = docs.select("id", F.length("text").alias("end"),
+                        F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = (texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .where("first < last").select("digest", "first"))
+    copy = F.expr(f"coalesce(id > first, false) AND end >= {length}")
+    return (texts.join(first, "digest", "left")
+            .groupBy("id").agg(F.max("end").cast("long").alias("end"), F.every(copy).alias("copy"))
+            .where("copy").select("id", "end"))
+
+
+def _with_context(docs: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Each anchor with the bytes ``around`` it, which hold all windows it can
+    stand for, and the task that compares its k-gram.  ``near`` identifies the
+    bytes, and a task that has just sent the same leaves ``around`` null, but
+    for frequent anchors."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: set[int] = set()
         for batch in batches:
-            near, around = [], []
+            near, task, around = [], [], []
             for text, places, frequent in zip(batch["text"], batch["at"], batch["often"]):
                 for p, often in zip(places.tolist(), frequent.tolist()):
                     part = _around(text, p, length)
                     key = int.from_bytes(hashlib.blake2b(
                         part, digest_size=8, salt=min(p, length).to_bytes(8)).digest(), signed=True)
                     near.append(key)
+                    task.append(zlib.crc32(text[p: p + GRAM]) % tasks)
                     around.append(part if often or key not in sent else None)
                     sent.add(key)
             if near:
-                many = batch["at"].map(len)
-                at, task, often = (np.concatenate(batch[c].to_list()) for c in ("at", "task", "often"))
                 yield pd.DataFrame({
-                    "id": np.repeat(batch["id"], many), "at": at, "task": task, "often": often,
-                    "lead": np.minimum(at, length - GRAM),
-                    "rest": np.minimum(np.repeat(batch["text"].map(len), many) - at, length),
-                    "near": near, "around": around})
+                    "near": near, "id": np.repeat(batch["id"], batch["at"].map(len)).to_numpy(),
+                    "at": np.concatenate(batch["at"].to_list()), "task": task,
+                    "often": np.concatenate(batch["often"].to_list()), "around": around})
             if len(sent) > 1_000_000:
                 sent.clear()
-    return docs.select("id", "text", "places.at", "places.task", "places.often").mapInPandas(
-        rows, "id long, at long, task long, often boolean, lead long, rest long, near long, "
-              "around binary")
+    return docs.select("id", "text", "places.at", "places.often").mapInPandas(
+        rows, "near long, id long, at long, task long, often boolean, around binary")
 
 
 def _repeated_in_task(length: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "at"], ignore_index=True)
+        around = rows.groupby("near")["around"].transform("first")
+        lead = np.minimum(rows["at"], length - GRAM)
+        rows = rows.assign(around=around, lead=lead, rest=around.map(len) - lead)
         # Anchors in the same surroundings: all but the first repeat all of it.
         first = ~rows.duplicated("near").to_numpy()
         again = rows[~first]
         whole = pd.DataFrame({"id": again["id"], "start": again["at"] - again["lead"],
                               "end": again["at"] + again["rest"]})
-        rows = rows.assign(around=rows.groupby("near")["around"].transform("first"))[first]
+        rows = rows[first]
         grams = [a[n: n + GRAM] for a, n in zip(rows["around"], rows["lead"])]
         rows = rows.assign(gram=pd.factorize(np.array(grams, object))[0])
         rows = rows[rows.duplicated("gram", keep=False)].sort_values(
@@ -163,7 +180,9 @@ def _repeated_in_task(length: int):
 
 def _repeated_by_window(rows: DataFrame, length: int) -> DataFrame:
     """The same for k-grams of any frequency: every window is a row."""
-    windows = (rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length - GRAM))))
+    windows = (rows.withColumn("lead", F.least("at", F.lit(length - GRAM)))
+               .withColumn("rest", F.length("around") - F.col("lead"))
+               .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length - GRAM))))
                .where(F.expr(f"lead >= offset AND rest >= {length} - offset"))
                .select("id", (F.col("at") - F.col("offset")).alias("start"),
                        F.substring("around", F.expr("int(lead - offset + 1)"), F.lit(length))
@@ -177,18 +196,19 @@ def _spans_by_anchor(docs: DataFrame, length: int, per_gram: int) -> DataFrame:
     """(id, start, end): byte ranges of ``docs`` (id, text binary, no nulls)
     covered by strings of ``length`` bytes that occur earlier, but for those in
     ``own_repeats``.  Ranges of one document may overlap."""
+    copies = _later_copies(docs, length).checkpoint()
     found = _anchor_rows(docs, length)
     repeated = (found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-                .select("gram", "n").checkpoint())
+                .select("gram", (F.col("n") > per_gram).alias("often"), "n").checkpoint())
     total = repeated.agg(F.sum("n")).first()[0] or 0
-    task = F.pmod(F.xxhash64("gram"), F.lit(1 + total // PER_TASK)).alias("task")
-    places = (found.join(repeated, "gram").groupBy("id")
-              .agg(F.collect_list(F.struct("at", task, (F.col("n") > per_gram).alias("often")))
-                   .alias("places")))
-    around = _with_context(docs.join(places, "id"), length)
-    settled = (around.where("NOT often").groupBy("task").applyInPandas(_repeated_in_task(length),
-                                              "id long, start long, end long"))
-    if repeated.where(F.col("n") > per_gram).isEmpty():
+    places = (found.join(repeated.drop("n"), "gram").groupBy("id")
+              .agg(F.collect_list(F.struct("at", "often")).alias("places"))
+              .join(copies, "id", "left_anti"))
+    around = _with_context(docs.join(places, "id"), length, 1 + total // PER_TASK)
+    settled = (around.where("NOT often").drop("often").groupBy("task")
+               .applyInPandas(_repeated_in_task(length), "id long, start long, end long")
+               .union(copies.select("id", F.lit(0).cast("long").alias("start"), "end")))
+    if repeated.where("often").isEmpty():
         return settled
     return settled.union(_repeated_by_window(around.where("often"), length))
 
