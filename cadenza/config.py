@@ -4,10 +4,6 @@ from __future__ import annotations
 
 import os
 
-#: Signing key of the academy's issued tokens (UTF-8 text), used when neither
-#: an explicit key nor the JWT_SECRET environment variable is given.
-ACADEMY_SIGNING_KEY = "academia-fixture-key-7f3e91c2"
-
 #: Largest JSON body the API accepts, in bytes (the body parser's 100 KiB).
 BODY_LIMIT_BYTES = 102_400
 
@@ -22,9 +18,11 @@ ROLE_PRESETS = {
 
 
 def signing_key(secret: str | bytes | None = None) -> bytes:
-    """Resolve the HMAC key: explicit value, then JWT_SECRET, then the default."""
-    if secret is None:
-        secret = os.environ.get("JWT_SECRET") or ACADEMY_SIGNING_KEY
+    """The HMAC key of issued tokens: the given one, else the environment
+    variable JWT_SECRET."""
+    secret = secret or os.environ.get("JWT_SECRET")
+    if not secret:
+        raise ValueError("set JWT_SECRET to the key that signs the access tokens")
     if isinstance(secret, str):
         secret = secret.encode("utf-8")
     return secret

@@ -65,14 +65,19 @@ def _missing_flag(df: DataFrame, column: str, parent_ids: DataFrame, flag: str)
 
 
 def annotate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
-             existing_ids: DataFrame | None = None,
+             existing: DataFrame | None = None,
              rules: tuple[str, ...] = ALL_RULES) -> DataFrame:
     """Add the ``_violations`` array (structs of rule and column_name) to every row.
 
     ``parents`` maps a parent table name to a frame whose first column holds
     the ids a reference may name; references to tables not given are not
-    checked.  ``existing_ids`` holds keys already stored.
+    checked.  ``existing`` holds rows already stored: a key or unique value found
+    there is a repeat too.
     """
+    def stored(column: str) -> DataFrame | None:
+        if existing is not None and column in existing.columns:
+            return existing.select(column)
+
     out = df
     entries: list[Column] = []
     if "not_null" in rules:
@@ -85,11 +90,11 @@ def annotate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     if spec.key and "null_key" in rules:
         entries.append(_entry(F.col(spec.key).isNull(), "null_key", spec.key))
     if spec.key and "duplicate_key" in rules:
-        out = _repeated_flag(out, spec.key, "_dup_key", existing_ids)
+        out = _repeated_flag(out, spec.key, "_dup_key", stored(spec.key))
         entries.append(_entry(F.col("_dup_key"), "duplicate_key", spec.key))
     if "duplicate_unique" in rules:
         for i, c in enumerate(spec.unique):
-            out = _repeated_flag(out, c, f"_dup_u{i}")
+            out = _repeated_flag(out, c, f"_dup_u{i}", stored(c))
             entries.append(_entry(F.col(f"_dup_u{i}"), "duplicate_unique", c))
     if "missing_parent" in rules and parents:
         for i, ref in enumerate(spec.references):
@@ -129,9 +134,9 @@ def summary(annotated: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check(df: DataFrame, spec: TableSpec, rules: tuple[str, ...],
           parents: dict[str, DataFrame] | None = None,
-          existing_ids: DataFrame | None = None) -> DataFrame:
+          existing: DataFrame | None = None) -> DataFrame:
     """Violation rows of the given rules for one table."""
-    return violation_rows(annotate(df, spec, parents, existing_ids, rules), spec)
+    return violation_rows(annotate(df, spec, parents, existing, rules), spec)
 
 
 # --------------------------------------------------------------------------
@@ -155,12 +160,14 @@ def check_types(df: DataFrame, spec: TableSpec) -> DataFrame:
 def check_primary_key(df: DataFrame, spec: TableSpec,
                       existing: DataFrame | None = None) -> DataFrame:
     """NULL keys, keys repeated in ``df``, and keys already in ``existing``."""
-    return check(df, spec, ("null_key", "duplicate_key"), existing_ids=existing)
+    return check(df, spec, ("null_key", "duplicate_key"), existing=existing)
 
 
-def check_unique(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Non-null values of unique columns occurring in more than one row."""
-    return check(df, spec, ("duplicate_unique",))
+def check_unique(df: DataFrame, spec: TableSpec,
+                 existing: DataFrame | None = None) -> DataFrame:
+    """Non-null values of unique columns occurring in more than one row of
+    ``df``, or already in ``existing``."""
+    return check(df, spec, ("duplicate_unique",), existing=existing)
 
 
 def check_foreign_keys(df: DataFrame, spec: TableSpec,

@@ -59,7 +59,7 @@ def primary_key_violations(t: AcademyTables, existing: dict[str, DataFrame] | No
             continue
         stored = (existing or {}).get(name)
         frames.append(rules.check(t[name], spec, ("null_key", "duplicate_key"),
-                                  existing_ids=stored))
+                                  existing=stored))
     return _union(frames)
 
 

@@ -154,16 +154,15 @@ def append_batch(batch: DataFrame, spec: TableSpec, target: str,
                  batch_rules: tuple[str, ...] = ENROLMENT_BATCH_RULES) -> DataFrame:
     """Append ``batch`` to the Parquet table ``target`` only if no row breaks a rule.
 
-    Keys are checked against the batch and the rows already stored.  The
-    batch is materialised first, then validated, then written by one job, so a
-    failed validation leaves the target untouched.  Returns one row: status,
+    Keys and unique columns are checked against the batch and the rows already
+    stored.  The batch is materialised first, then validated, then written by
+    one job, so a failed validation leaves the target untouched.  Returns one row: status,
     rows_in_batch, violating_rows, rows_written, rows_in_target.
     """
     spark = batch.sparkSession
     stored = spark.read.parquet(target) if not fs.is_empty(spark, target) else None
-    existing = stored.select(spec.key) if (stored is not None and spec.key) else None
     frozen = batch.checkpoint(eager=True)
-    checked = rules.with_rules(rules.annotate(frozen, spec, parents, existing, batch_rules))
+    checked = rules.with_rules(rules.annotate(frozen, spec, parents, stored, batch_rules))
     counts = checked.agg(F.count(F.lit(1)).alias("n"),
                          F.count(F.when(F.size("rules") > 0, 1)).alias("bad")).first()
     n, bad = int(counts["n"]), int(counts["bad"])
@@ -267,72 +266,53 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
 
 def incremental_enrolment_load(student_course: DataFrame, target: str,
                                max_batches: int | None = None) -> DataFrame:
-    """Load enrolments in monthly batches (NULL dates last), continuing serials.
-
-    Batches run in month order and rows get serials in ``ENROLMENT_ORDER``
-    within each batch, continuing from the previous batch.  Because that order
-    starts with the registration date, it is also the order of the batches, so
-    all serials are computed in one distributed pass when the source is
-    staged (partitioned by batch month, so each batch reads only its own
-    partition); a record names the completed staging.  Each batch is then
-    committed by one write job into a fresh folder, after which a small record
-    (batch, rows, last serial, folder) is written to ``target/_state``.  A
-    rerun skips the batches recorded there and continues from the last
-    recorded serial; a batch written but not recorded (a crash between the
-    two writes) is written again to a new folder, and only recorded folders
-    make up the result, so nothing is ever overwritten or deleted.
+    """Load the enrolments that ``target`` does not hold yet, in monthly batches
+    (NULL dates last), continuing its serials.
+
+    Every run compares the source with the rows loaded so far, repeats counted,
+    so new months and rows that arrive late for a loaded month both become
+    further batches.  Rows get serials in ``ENROLMENT_ORDER``, which starts with
+    the registration date and so is also the order of the batches: one
+    distributed pass numbers and stages them all, partitioned by month.
+
+    Each batch is committed by one write job into a fresh folder, after which a
+    small record (batch, rows, last serial, folder) is written to
+    ``target/_state``.  Only recorded folders make up the result: a batch
+    written but not recorded (a crash between the two writes) is loaded again
+    by the next run, and nothing is ever overwritten or deleted.
     ``max_batches`` stops early, as an interrupted run would.
     """
     spark = student_course.sparkSession
-    state_path = f"{target}/_state"
-    stage_record = f"{target}/_staged.json"
-    staged_at = fs.read_texts(spark, target, suffix="_staged.json")
-    if staged_at:
-        stage = json.loads(staged_at[0])["path"]
-    else:
-        stage = f"{target}/staged/attempt-{uuid.uuid4().hex[:12]}"
-        numbered = assign_serial(student_course, ENROLMENT_ORDER, start=1)
-        (numbered.select(F.trunc("registered_at", "month").alias("batch"), "serial", "id")
-         .write.mode("errorifexists").partitionBy("batch").parquet(stage))
-        fs.write_text(spark, stage_record, json.dumps({"path": stage}))
-    staged = spark.read.parquet(stage)
+    records = [json.loads(text) for text in fs.read_texts(spark, f"{target}/_state")]
+    folders = [r["path"] for r in records]
+    last = max((int(r["last_serial"]) for r in records), default=0)
+
+    new = student_course.select(*ENROLMENT_ORDER)
+    if folders:
+        new = new.exceptAll(spark.read.parquet(*folders).select(*ENROLMENT_ORDER))
+    stage = f"{target}/staged/attempt-{uuid.uuid4().hex[:12]}"
+    numbered = (assign_serial(new, ENROLMENT_ORDER, start=last + 1)
+                .withColumn("batch", F.trunc("registered_at", "month")))
+    numbered.write.mode("errorifexists").partitionBy("batch").parquet(stage)
+    staged = spark.read.schema(numbered.schema).parquet(stage)
     # One row per batch month: a small table.
     plan = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"),
                                        F.min("serial").alias("first"),
                                        F.max("serial").alias("last")).collect()
-    plan = sorted(plan, key=lambda r: (r["batch"] is None, r["batch"] or _dt.date.min))
-    done = set()
-    folders = []
-    last = 0
-    for text in fs.read_texts(spark, state_path):
-        record = json.loads(text)
-        done.add(_dt.date.fromisoformat(record["batch"]) if record["batch"] else None)
-        last = max(last, int(record["last_serial"]))
-        folders.append(record["path"])
-    ran = 0
-    for p in plan:
+    for p in sorted(plan, key=lambda r: r["first"])[:max_batches]:
         b = p["batch"]
-        if b in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        if int(p["first"]) != last + 1:
-            raise RuntimeError(f"batch {b} would not continue serial {last}")
-        rows = staged.where(F.col("batch").isNull() if b is None else F.col("batch") == F.lit(b))
         label = "none" if b is None else b.isoformat()
         folder = f"{target}/data/month-{label}/attempt-{uuid.uuid4().hex[:12]}"
-        rows.select(F.lit(b).cast("date").alias("batch"), "serial", "id") \
-            .write.mode("errorifexists").parquet(folder)
-        last = int(p["last"])
-        record = {"batch": None if b is None else b.isoformat(), "rows": int(p["rows"]),
-                  "last_serial": last, "path": folder}
-        fs.write_text(spark, f"{state_path}/month-{label}.json", json.dumps(record))
+        (staged.where(F.col("batch").eqNullSafe(F.lit(b).cast("date")))
+         .write.mode("errorifexists").parquet(folder))
+        record = {"batch": None if b is None else label, "rows": int(p["rows"]),
+                  "last_serial": int(p["last"]), "path": folder}
+        fs.write_text(spark, f"{target}/_state/month-{label}-from-{p['first']}.json",
+                      json.dumps(record))
         folders.append(folder)
-        ran += 1
     if not folders:
         return spark.createDataFrame([], "batch date, serial bigint, id bigint")
-    return spark.read.parquet(*folders).select(
-        F.col("batch").cast("date").alias("batch"), "serial", "id")
+    return spark.read.parquet(*folders).select("batch", "serial", "id")
 
 
 # --------------------------------------------------------------------------

@@ -12,6 +12,8 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+# The made-up key that signed the tokens of the test tables.
+os.environ["JWT_SECRET"] = "academia-fixture-key-7f3e91c2"
 
 
 def data_dir(scale: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.serial import assign_serial
 from cadenza.plans import integrity, loading
 from cadenza.sources.tables import AcademyTables
-from cadenza.specs import STUDENT_COURSE
+from cadenza.specs import ROLES, STUDENT_COURSE
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,34 @@ def test_incremental_load_resumes(tmp_path, t):
     assert [r.batch for r in rows[:-1]] == sorted(r.batch for r in rows[:-1])
 
 
+def test_incremental_load_takes_new_months_and_late_rows(spark, tmp_path):
+    def rows(*dates):
+        return spark.createDataFrame(
+            [(i, 1, 1, "Presencial", "Español", d and dt.date.fromisoformat(d)) for i, d in dates],
+            STUDENT_COURSE.declared_schema())
+
+    def load(source):
+        return sorted((r.serial, r.id, r.batch and r.batch.isoformat()) for r in
+                      loading.incremental_enrolment_load(source, str(tmp_path / "t")).collect())
+
+    first = [(1, "2024-01-05"), (2, "2024-02-01"), (2, "2024-02-01"), (3, None)]
+    loaded = [(1, 1, "2024-01-01"), (2, 2, "2024-02-01"), (3, 2, "2024-02-01"), (4, 3, None)]
+    assert load(rows(*first)) == loaded
+    assert load(rows(*first)) == loaded
+    late = [(4, "2024-03-09"), (5, "2024-01-20"), (3, None)]
+    assert load(rows(*first, *late)) == loaded + [
+        (5, 5, "2024-01-01"), (6, 4, "2024-03-01"), (7, 3, None)]
+
+
+def test_append_rejects_stored_unique_values(spark, tmp_path):
+    target = str(tmp_path / "roles")
+    schema = ROLES.declared_schema()
+    loading.append_rows(spark.createDataFrame([(1, "admin")], schema), ROLES, target)
+    with pytest.raises(ValueError, match="1 of 2 rows"):
+        loading.append_rows(spark.createDataFrame([(2, "admin"), (3, "sup")], schema), ROLES, target)
+    assert spark.read.parquet(target).count() == 1
+
+
 def test_serials_do_not_depend_on_partitioning(spark, t):
     order = loading.ENROLMENT_ORDER
     one = assign_serial(t.student_course.coalesce(1), order, num_buckets=1)
