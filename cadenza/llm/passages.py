@@ -172,7 +172,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     seeds = _seeds(texts)
     first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"),
                                        F.max("id").alias("last"))
-             .where("last > first.id").select("seed", "first"))
+             .where("last > first.id").select("seed", "first")
+             # Read back, so that Spark can split a very frequent seed in the join.
+             .checkpoint())
     pairs = (seeds.join(first, "seed").where("id > first.id")
              .groupBy("id", F.col("first.id").alias("other"))
              .agg(F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("there"))))

@@ -96,7 +96,9 @@ def _later_copies(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.select("id", F.length("text").alias("end"),
                         F.unhex(F.sha2("text", 256)).alias("digest"))
     first = (texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where("first < last").select("digest", "first"))
+             .where("first < last").select("digest", "first")
+             # Read back, so that Spark can split a very frequent text in the join.
+             .checkpoint())
     copy = F.expr(f"coalesce(id > first, false) AND end >= {length}")
     return (texts.join(first, "digest", "left")
             .groupBy("id").agg(F.max("end").cast("long").alias("end"), F.every(copy).alias("copy"))
