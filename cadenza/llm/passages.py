@@ -1,13 +1,13 @@
 """Passages that documents share, also where single words differ.
 
-1. Runs of six words with the smallest hash of their neighbourhood are the
-   seeds.  Each is matched with its first occurrence in the corpus only, so a
-   passage in many documents gives one match per document, not all pairs.
+1. Runs of five words with the smallest hash of their neighbourhood are the
+   seeds.  Each is matched with its first occurrence in the corpus, so a passage
+   in many documents gives one match per document, not all pairs.
 2. The matches of two documents are chained: collinear matches add up, and
    words skipped in either document cost.  The best predecessor is the largest
    prefix of a Fenwick tree.
-3. Chains are aligned word by word, which sets the ends of a passage and how
-   much of it agrees.
+3. All chains, be they a single seed, are aligned word by word, which sets the
+   ends of a passage and how much of it agrees.
 """
 
 from __future__ import annotations
@@ -17,18 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.hashing import window_minima, word_hashes
 
-SEED_WORDS = 6
+SEED_WORDS = 5
 #: Any run of SEED_WORDS + WIDTH - 1 equal words holds a common seed.
-WIDTH = 20
+WIDTH = 8
+#: Matches on one diagonal with at most so many words between them are one segment.
+JOINED = 40
 #: Cost of a skipped word, against 1 for a matched one.
 GAP_COST = 0.15
 #: Words beyond a chain's ends that are aligned too.
-MARGIN = 32
+MARGIN = 50
 #: Places in the earlier document are rounded to so many words, so that
 #: documents sharing a passage also share the slice they are aligned with.
 GRID = 64
@@ -49,17 +51,28 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(rows, "id long, at long, seed long")
 
 
-def best_chains(at: np.ndarray, there: np.ndarray, least: float) -> list[list[tuple[int, int, int]]]:
+def _first(seeds: DataFrame, *place: str) -> DataFrame:
+    """The first occurrence of every seed that several documents have."""
+    return (seeds.groupBy("seed").agg(F.min(F.struct("id", *place)).alias("first"),
+                                      F.max("id").alias("last"))
+            .where("last > first.id").select("seed", "first")
+            # Read back, so that Spark can split a very frequent seed in the join.
+            .checkpoint())
+
+
+def best_chains(at: np.ndarray, there: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Chain the matches (at, there), given by ascending ``at``.
 
     Matches next to each other on one diagonal form a segment (start, end,
-    start there).  Returns the chains of segments, in order, whose matched
-    words less GAP_COST for each word skipped on either side reach ``least``;
-    no segment is in two chains.
+    start there).  Returns the chains of segments, in order, with the most
+    matched words less GAP_COST for each word skipped on either side; every
+    segment is in one chain.
     """
+    if len(at) == 1:
+        return [[(int(at[0]), int(at[0]) + SEED_WORDS, int(there[0]))]]
     by_diagonal = np.lexsort((at, at - there))
     a, d = at[by_diagonal], (at - there)[by_diagonal]
-    cut = np.flatnonzero((np.diff(d) != 0) | (np.diff(a) > 2 * WIDTH)) + 1
+    cut = np.flatnonzero((np.diff(d) != 0) | (np.diff(a) > JOINED)) + 1
     start = a[np.concatenate(([0], cut))]
     end = a[np.concatenate((cut - 1, [len(a) - 1]))] + SEED_WORDS
     shift = d[np.concatenate(([0], cut))]
@@ -97,26 +110,24 @@ def best_chains(at: np.ndarray, there: np.ndarray, least: float) -> list[list[tu
             used[j] = True
             chain.append((int(start[j]), int(end[j]), int(start[j] - shift[j])))
             j = last[j]
-        if chain and sum(e - s for s, e, _ in chain) >= least:
+        if chain:
             chains.append(chain[::-1])
     return chains
 
 
-def _chained(pairs: DataFrame, least: float) -> DataFrame:
-    """One row per chain, with the words to align in both documents."""
+def _chained(pairs: DataFrame) -> DataFrame:
+    """One row per chain, with the words to align in the other document."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for id_, other, matches in batch[["id", "other", "at"]].assign(
-                    at=list(zip(batch["at"], batch["there"]))).itertuples(index=False):
-                for c in best_chains(*matches, least):
+            for id_, other, at, there in zip(*(batch[c] for c in ("id", "other", "at", "there"))):
+                for c in best_chains(at, there):
                     low, high = c[0][2] - MARGIN, c[-1][2] + c[-1][1] - c[-1][0] + MARGIN
-                    out.append((id_, other, max(0, c[0][0] - MARGIN), c[-1][1] + MARGIN,
-                                max(0, low // GRID * GRID), -(-high // GRID) * GRID,
+                    out.append((id_, other, max(0, low // GRID * GRID), -(-high // GRID) * GRID,
                                 [x for segment in c for x in segment]))
-            yield pd.DataFrame(out, columns=["id", "other", "low", "high", "from", "to", "chain"])
+            yield pd.DataFrame(out, columns=["id", "other", "from", "to", "chain"])
     return pairs.select("id", "other", "matches.at", "matches.there").mapInPandas(
-        rows, "id long, other long, low long, high long, `from` long, `to` long, chain array<long>")
+        rows, "id long, other long, `from` long, `to` long, chain array<long>")
 
 
 def align(chain: list[tuple[int, int, int]], words: np.ndarray, low: int,
@@ -137,7 +148,7 @@ def align(chain: list[tuple[int, int, int]], words: np.ndarray, low: int,
 
     def reach(same: np.ndarray) -> int:
         gains = np.cumsum(np.where(same, 1, -1))
-        return int(gains.argmax()) + 1 if len(gains) and gains.max() > 0 else 0
+        return len(gains) - int(gains[::-1].argmax()) if len(gains) and gains.max() >= 0 else 0
 
     total = sum(int(equal(s, e, s - t).sum()) for s, e, t in chain)
     for (s, e, t), (s2, _, t2) in zip(chain, chain[1:]):
@@ -160,7 +171,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns (id, start, end, other_id, other_start, other_end, equal_words),
     one row per passage and earlier document; words are counted from 0, A-Z
     count as a-z and words are parted by ASCII white space.  Passages found
-    through different earlier documents may overlap.
+    through different earlier documents may overlap.  A passage can be missed
+    if no five words in a row agree, or if earlier documents have it in
+    several shorter pieces.
 
     Null and empty texts and rows with a null id have no passages.  Rows that
     repeat an id stand for one document and do not match each other.  An empty
@@ -170,50 +183,52 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          F.col(text_col).cast("binary").alias("text"))
              .where("id IS NOT NULL AND text IS NOT NULL"))
     seeds = _seeds(texts)
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"),
-                                       F.max("id").alias("last"))
-             .where("last > first.id").select("seed", "first")
-             # Read back, so that Spark can split a very frequent seed in the join.
+    known = (seeds.join(_first(seeds, "at"), "seed")
+             .select("id", "at", "seed", F.col("first.id").alias("other"), F.col("first.at").alias("there"))
              .checkpoint())
-    pairs = (seeds.join(first, "seed").where("id > first.id")
-             .groupBy("id", F.col("first.id").alias("other"))
-             .agg(F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("there"))))
-                  .alias("matches")))
-    # Edits leave a passage of the least length about half of its words in seeds.
-    chains = _chained(pairs, least_words / 2).checkpoint()
-
-    def sliced(name: str, low: str, high: str) -> DataFrame:
-        """Word hashes [low, high) of the documents named in a column."""
-        ranges = (chains.select(F.col(name).alias("id"), low, high).distinct()
-                  .groupBy("id").agg(F.collect_list(F.struct(low, high)).alias("ranges")))
-
-        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                out = []
-                for id_, text, lows, highs in batch.itertuples(index=False):
-                    h = (word_hashes(text, 1)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    out += [(id_, a, b, h[a:b]) for a, b in zip(lows.tolist(), highs.tolist())]
-                yield pd.DataFrame(out, columns=["id", "low", "high", "words"])
-        return (texts.join(ranges, "id").select("id", "text", f"ranges.{low}", f"ranges.{high}")
-                .mapInPandas(cut, "id long, low long, high long, words array<int>")
-                .toDF(name, low, high, f"{name}_words"))
-
-    both = (chains.join(sliced("id", "low", "high"), ["id", "low", "high"])
-            .join(sliced("other", "from", "to"), ["other", "from", "to"]))
+    pairs = (known.where("id > other").select("id", "other", "at", "there")
+             .groupBy("id", "other")
+             .agg(F.sort_array(F.collect_set(F.struct("at", "there"))).alias("matches")))
+    chains = _chained(pairs).checkpoint()
+
+    def words(text: bytes) -> np.ndarray:
+        return (word_hashes(text, 1)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+    def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for id_, text, lows, highs in batch.itertuples(index=False):
+                h = words(text)
+                out += [(id_, a, b, h[a:b]) for a, b in zip(lows.tolist(), highs.tolist())]
+            yield pd.DataFrame(out, columns=["other", "from", "to", "words"])
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for id_, other, low, start, chain, a, b in batch.itertuples(index=False):
-                segments = [tuple(x) for x in chain.reshape(-1, 3).tolist()]
-                s, e, s2, e2, same = align(segments, a, low, b, start)
-                if e - s >= least_words and same >= agreement * max(e - s, e2 - s2):
-                    out.append((id_, s, e, other, s2, e2, same))
+            for id_, text, *found in batch.itertuples(index=False):
+                own = words(text)
+                for other, start, chain, theirs in zip(*found):
+                    segments = [tuple(x) for x in chain.reshape(-1, 3).tolist()]
+                    s, e, s2, e2, same = align(segments, own, 0, theirs, int(start))
+                    if e - s >= least_words and same >= agreement * max(e - s, e2 - s2):
+                        out.append((id_, s, e, int(other), s2, e2, same))
             yield pd.DataFrame(out, columns=["id", "start", "end", "other_id", "other_start",
                                              "other_end", "equal_words"])
-    return (both.select("id", "other", "low", "from", "chain", "id_words", "other_words")
-            .mapInPandas(aligned, "id long, start long, end long, other_id long, other_start long, "
-                                  "other_end long, equal_words long")
+
+    ranges = (chains.select(F.col("other").alias("id"), "from", "to").distinct()
+              .groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
+    slices = (texts.join(ranges, "id").select("id", "text", "ranges.from", "ranges.to")
+              .mapInPandas(sliced, "other long, `from` long, `to` long, words array<int>"))
+    to_align = (chains.join(slices, ["other", "from", "to"]).groupBy("id")
+                .agg(F.collect_list(F.struct("other", "from", "chain", "words")).alias("all")))
+    found = (texts.join(to_align, "id").select("id", "text", "all.other", "all.from", "all.chain", "all.words")
+             .mapInPandas(aligned, "id long, start long, end long, other_id long, other_start long, "
+                                   "other_end long, equal_words long"))
+    # Two chains of one passage may both grow to all of it.
+    before = (Window.partitionBy("id", "other_id").orderBy("start", F.desc("end"), "other_start", "other_end")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("_reached", F.max("end").over(before))
+            .where("_reached IS NULL OR end > _reached").drop("_reached")
             .withColumnRenamed("id", id_col))
 
 

@@ -138,6 +138,24 @@ def test_passages_are_found_through_edits_and_cut(spark):
     assert cut.first()[0] == "Start here.\nThe end."
 
 
+def test_short_and_edited_passages_are_found(spark):
+    rng = np.random.default_rng(31)
+    docs, want = [], set()
+    for i in range(200):
+        passage = some_words(rng, 51 if i % 2 else 60, 10 ** 6)
+        edited = list(passage)
+        # Three words stay at either end, so that it is clear where the passage ends.
+        for at in rng.choice(np.arange(3, 48), 5 * (i % 2), replace=False):
+            edited[at] = "edit"
+        alone = i % 4 == 0
+        docs += [(i, " ".join(some_words(rng, 70, 10 ** 6) + passage)),
+                 (1000 + i, " ".join(edited if alone else some_words(rng, 40, 10 ** 6) + edited
+                                     + some_words(rng, 40, 10 ** 6)))]
+        want.add((1000 + i, i))
+    rows = passages.shared_passages(frame(spark, docs)).collect()
+    assert sorted((r["doc_id"], r["other_id"]) for r in rows) == sorted(want)
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
