@@ -2,7 +2,9 @@
 
 1. Runs of five words with the smallest hash of their neighbourhood are the
    seeds.  Each is matched with its first occurrence in the corpus, so a passage
-   in many documents gives one match per document, not all pairs.
+   in many documents gives one match per document, not all pairs.  Parts of a
+   passage may occur alone in earlier documents; so pairs of seeds some way
+   apart are matched too, each with the first document that has both.
 2. The matches of two documents are chained: collinear matches add up, and
    words skipped in either document cost.  The best predecessor is the largest
    prefix of a Fenwick tree.
@@ -20,11 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.hashing import window_minima, word_hashes
+from cadenza.llm.hashing import mix64, window_minima, word_hashes
 
 SEED_WORDS = 5
 #: Any run of SEED_WORDS + WIDTH - 1 equal words holds a common seed.
 WIDTH = 8
+#: How many words after a seed its partners start: one partner in each range, the
+#: one with the smallest hash, so that edits between the two do not matter.
+APART = ((25, 35), (35, 45))
 #: Matches on one diagonal with at most so many words between them are one segment.
 JOINED = 40
 #: Cost of a skipped word, against 1 for a matched one.
@@ -51,6 +56,39 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(rows, "id long, at long, seed long")
 
 
+def seed_pairs(at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, words between the starts, hash) of the pairs of seeds of one
+    document, given by ascending ``at``."""
+    found = []
+    for low, high in APART:
+        first, last = np.searchsorted(at, at + low), np.searchsorted(at, at + high)
+        best = first.copy()
+        for step in range(1, high - low):
+            other = first + step
+            ok = np.flatnonzero(other < last)
+            ok = ok[seed[other[ok]] < seed[best[ok]]]
+            best[ok] = other[ok]
+        i = np.flatnonzero(first < last)
+        j = best[i]
+        found.append((at[i], at[j] - at[i], mix64(seed[i].view(np.uint64) * np.uint64(3)
+                                                  + mix64(seed[j].view(np.uint64))).view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _paired(seeds: DataFrame) -> DataFrame:
+    """The pairs of seeds of every document."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [seed_pairs(*x) for x in zip(batch["at"], batch["seed"])]
+            if found:
+                at, apart, pair = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"id": np.repeat(batch["id"], [len(a) for a, _, _ in found]),
+                                    "at": at, "apart": apart, "seed": pair})
+    by_document = seeds.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("all"))
+    return (by_document.select("id", "all.at", "all.seed")
+            .mapInPandas(rows, "id long, at long, apart long, seed long"))
+
+
 def _first(seeds: DataFrame, *place: str) -> DataFrame:
     """The first occurrence of every seed that several documents have."""
     return (seeds.groupBy("seed").agg(F.min(F.struct("id", *place)).alias("first"),
@@ -172,8 +210,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one row per passage and earlier document; words are counted from 0, A-Z
     count as a-z and words are parted by ASCII white space.  Passages found
     through different earlier documents may overlap.  A passage can be missed
-    if no five words in a row agree, or if earlier documents have it in
-    several shorter pieces.
+    if no five words in a row agree, or if earlier documents have its seeds and
+    their pairs in several shorter pieces.
 
     Null and empty texts and rows with a null id have no passages.  Rows that
     repeat an id stand for one document and do not match each other.  An empty
@@ -186,7 +224,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = (seeds.join(_first(seeds, "at"), "seed")
              .select("id", "at", "seed", F.col("first.id").alias("other"), F.col("first.at").alias("there"))
              .checkpoint())
-    pairs = (known.where("id > other").select("id", "other", "at", "there")
+    # All seeds of a shared passage are in ``known``, in the first document too.
+    paired = _paired(known).checkpoint()
+    ends = F.array(F.struct("at", F.col("first.at").alias("there")),
+                   F.struct((F.col("at") + F.col("apart")).alias("at"),
+                            (F.col("first.at") + F.col("first.apart")).alias("there")))
+    wider = (paired.join(_first(paired, "at", "apart"), "seed").where("id > first.id")
+             .select("id", F.col("first.id").alias("other"), F.inline(ends).alias("at", "there")))
+    pairs = (known.where("id > other").select("id", "other", "at", "there").union(wider)
              .groupBy("id", "other")
              .agg(F.sort_array(F.collect_set(F.struct("at", "there"))).alias("matches")))
     chains = _chained(pairs).checkpoint()

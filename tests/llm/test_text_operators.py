@@ -156,6 +156,18 @@ def test_short_and_edited_passages_are_found(spark):
     assert sorted((r["doc_id"], r["other_id"]) for r in rows) == sorted(want)
 
 
+@pytest.mark.parametrize("edits", [(), (12, 44)])
+def test_passage_is_found_where_its_parts_occur_alone_before(spark, edits):
+    rng = np.random.default_rng(32)
+    passage = some_words(rng, 60, 10 ** 6)
+    edited = ["edit" if i in edits else w for i, w in enumerate(passage)]
+    texts = [passage[:30], passage[30:], passage, edited]
+    docs = frame(spark, [(i, " ".join(some_words(rng, 80, 10 ** 6) + t + some_words(rng, 80, 10 ** 6)))
+                         for i, t in enumerate(texts, 1)])
+    (row,) = passages.shared_passages(docs).collect()
+    assert (row["doc_id"], row["other_id"], row["start"], row["end"]) == (4, 3, 80, 140)
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
