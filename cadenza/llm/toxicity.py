@@ -83,13 +83,15 @@ class ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", most_documents: int = 20_000,
-          support: float = 0.05, contrast: float = 5.0) -> ToxicityModel:
+          contrast: float = 5.0) -> ToxicityModel:
     """Learn from at most ``most_documents`` labelled documents, chosen by a hash
     of their ids.  Every other one makes the dictionaries, the rest set the
     shares.
 
-    A word is typical of a class if at least ``support`` of its documents have
-    it, and ``contrast`` times the share of the other class.  Rows without an
+    A word is typical of a class if the share of its documents that have it is
+    ``contrast`` times that of the other class, and if so clear a difference is
+    not to be expected by chance from any word of the vocabulary.  So a rare word
+    counts too, once a few documents tell.  Rows without an
     id, label or text teach nothing; with no toxic label every score is 0.
     """
     chosen = (labels.select(F.col(id_col).cast("long").alias("id"),
@@ -112,15 +114,24 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                                F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
     counts = (half.select("toxic", "text").mapInPandas(words, "word long, toxic int")
               .groupBy("word").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
-              .select("word", "n", (F.col("a") / max(toxic, 1)).alias("a"),
-                      ((F.col("n") - F.col("a")) / max(ordinary, 1)).alias("b")).checkpoint())
-
-    def typical(own: str, other: str, size: int) -> np.ndarray:
-        rest = F.col(other) + 1 / max(size, 1)
-        rows = (counts.where((F.col(own) >= support) & (F.col(own) >= contrast * rest))
-                .orderBy(F.desc(own), "word").limit(COMMON).collect())
+              .select("word", "n", "a", (F.col("n") - F.col("a")).alias("b")).checkpoint())
+    vocabulary = counts.count()
+
+    def typical(own: str, other: str, size: int, others: int) -> np.ndarray:
+        if not size or not others:
+            return np.empty(0, np.int64)
+        # Chernoff's bound: by chance, ``own`` of n documents or more are in the
+        # class with a probability of at most exp(-evidence).
+        part, rest = F.col(own) / F.col("n"), F.col(other) / F.col("n")
+        evidence = (F.col(own) * F.log(part * (size + others) / size)
+                    + F.when(rest > 0, F.col(other) * F.log(rest * (size + others) / others)).otherwise(0.0))
+        rows = (counts.where(F.col(own) / size >= contrast * (F.col(other) + 1) / others)
+                .select("word", evidence.alias("evidence"))
+                .where(F.col("evidence") >= float(np.log(vocabulary)))
+                .orderBy(F.desc("evidence"), "word").limit(COMMON).collect())
         return np.array([r["word"] for r in rows], np.int64)
-    typical_toxic, typical_ordinary = typical("a", "b", ordinary), typical("b", "a", toxic)
+    typical_toxic = typical("a", "b", toxic, ordinary)
+    typical_ordinary = typical("b", "a", ordinary, toxic)
     common = np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()],
                       np.int64)
     common = np.setdiff1d(common, np.concatenate((typical_toxic, typical_ordinary)))

@@ -49,6 +49,23 @@ def test_classifiers_on_held_out_rows(spark):
     assert quality.score(docs.limit(3), quality.train(docs, labels.limit(0))).count() == 3
 
 
+def test_many_rare_insults_are_learnt(spark):
+    """Fifty made-up insults, each in about 4 % of the toxic documents."""
+    rng = np.random.default_rng(13)
+    rows = []
+    for i in range(6000):
+        words = [f"w{k}" for k in rng.zipf(1.3, 60) % 5000]
+        if i % 5 == 0:
+            for at in rng.choice(60, 2, replace=False):
+                words[at] = f"insult{int(rng.integers(50))}"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.where("doc_id % 3 != 0").select("doc_id", "toxic"))
+    got = docs.where("doc_id % 3 = 0").select("toxic", (model.score(F.col("text")) >= 0.5).alias("found")).collect()
+    assert np.mean([r["found"] for r in got if r["toxic"]]) > 0.95
+    assert np.mean([r["found"] for r in got if not r["toxic"]]) < 0.02
+
+
 def test_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 60)
     monkeypatch.setattr(vectors, "BLOCK", 50)
