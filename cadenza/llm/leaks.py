@@ -8,6 +8,9 @@ position in the text less position in the item, differ by at most e.  So:
 2. the others are counted by item and by overlapping bands of diagonals, and
    only bands that reach the bound go on;
 3. an alignment limited to the band counts the edits.
+
+Long items are also searched in overlapping windows, each like an item of its
+own, so that a document that quotes only a part is found.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 
 Q = 12
 #: Characters of benchmark text searched in one pass; more take more passes.
-PER_PASS = 4_000_000
+PER_PASS = 1_000_000
+#: Length of the windows of longer items, and how far apart they start.
+WINDOW, STEP = 200, 40
 _BREAKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _TABLE = 22
 
@@ -41,6 +46,28 @@ def _grams(data: np.ndarray) -> np.ndarray:
         (eight[Q - 8: Q - 8 + last] * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def pieces(item: np.ndarray) -> list[np.ndarray]:
+    """The item and, if it is longer than a window, its windows."""
+    last = len(item) - WINDOW
+    starts = [*range(0, last, STEP), last] if last > 0 else []
+    return [item, *(item[a: a + WINDOW] for a in starts)]
+
+
+class _Short:
+    """Items too short for q-grams, found as whole words in a row."""
+
+    def __init__(self, items: dict[int, bytes]):
+        self.items: dict[int, dict[bytes, list[int]]] = {}
+        for k, item in items.items():
+            self.items.setdefault(item.count(b" ") + 1, {}).setdefault(item, []).append(k)
+
+    def find(self, text: np.ndarray) -> list[int]:
+        words = text.tobytes().split() if self.items else []
+        return [k for n, known in self.items.items()
+                for run in known.keys() & {b" ".join(x) for x in zip(*(words[i:] for i in range(n)))}
+                for k in known[run]]
+
+
 def edits_within(item: np.ndarray, text: np.ndarray, first: int, last: int, most: int) -> int:
     """Fewest edits between ``item`` and a passage of ``text``, over alignments
     on the diagonals first .. last; more than ``most`` count as most + 1."""
@@ -112,38 +139,49 @@ class _Index:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = 0.05,
                id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
-    """Benchmark items that occur whole in a document, with at most ``budget``
-    edits per character.
-
-    Returns (id, item_id, edits, item_chars), one row for each document and
-    item found in it.  Case, punctuation and white space do not count.
-    Items shorter than 12 bytes are not searched, and for items under 240 bytes
-    the budget is what the q-gram bound can tell, at least one edit from 24
-    bytes.  Null and empty texts contain and match nothing; null and repeated
-    ids are reported as they are.  An empty table gives an empty result.
+    """Benchmark items that occur in a document, whole or in part, with at most
+    ``budget`` edits per character.
+
+    Returns (id, item_id, edits, item_chars, found_chars), one row for each
+    document and item found in it.  An item of more than 200 bytes counts as
+    found if 200 bytes of it are; ``found_chars`` is what ``edits`` refers to, the
+    whole item or one window.  Case, punctuation and white space do not count.
+    Items shorter than 12 bytes must occur as the same whole words, and for items
+    under 240 bytes the budget is what the q-gram bound can tell, at least one
+    edit from 24 bytes.  Null and empty texts contain and match nothing; null and
+    repeated ids are reported as they are.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text"))
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"),
                              F.col(item_text_col).cast("binary").alias("text")).where("text IS NOT NULL")
-    schema = "id long, item_id long, edits int, item_chars int"
+    schema = "id long, item_id long, edits int, item_chars int, found_chars int"
     passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PER_PASS
     out = docs.sparkSession.createDataFrame([], schema)
     for k in range(passes):
         part = [(r["id"], normalised(r["text"])) for r in
                 items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).collect()]
-        part = [(i, x) for i, x in part if len(x) >= Q]
+        part = [(i, x) for i, x in part if len(x)]
         if not part:
             continue
         names, bodies = zip(*part)
 
         def search(batches: Iterator[pd.DataFrame], names=names, bodies=bodies) -> Iterator[pd.DataFrame]:
-            index = _Index(list(bodies), budget)
+            parts = [(k, x) for k, body in enumerate(bodies) if len(body) >= Q for x in pieces(body)]
+            index = _Index([x for _, x in parts], budget) if parts else None
+            short = _Short({k: x.tobytes() for k, x in enumerate(bodies) if len(x) < Q})
             for batch in batches:
-                found = [(i, names[k], edits, len(bodies[k]))
-                         for i, text in batch.itertuples(index=False)
-                         for k, edits in index.find(normalised(text))]
-                yield pd.DataFrame(found, columns=["id", "item_id", "edits", "item_chars"])
+                found = []
+                for i, text in batch.itertuples(index=False):
+                    text = normalised(text)
+                    best = {k: (-len(bodies[k]), 0) for k in short.find(text)}
+                    for part, edits in index.find(text) if index else ():
+                        k, x = parts[part]
+                        # The whole item comes before its windows.
+                        best[k] = min(best.get(k, (0, 0)), (-len(x), edits))
+                    found += [(i, names[k], edits, len(bodies[k]), -size)
+                              for k, (size, edits) in sorted(best.items())]
+                yield pd.DataFrame(found, columns=["id", "item_id", "edits", "item_chars", "found_chars"])
         out = out.union(texts.mapInPandas(search, schema))
     return out.withColumnRenamed("id", id_col)
 

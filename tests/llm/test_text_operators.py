@@ -201,6 +201,19 @@ def test_leaks_equal_a_full_alignment(spark):
     assert got == want and 10 < len(want) < 40
 
 
+def test_leaks_of_parts_and_of_short_items(spark):
+    rng = np.random.default_rng(41)
+    long = some_words(rng, 200)
+    items = [(1, " ".join(long)), (2, "Tiny one?"), (3, "..."), (4, "tin")]
+    texts = [(1, " ".join(some_words(rng, 50) + long[:160] + some_words(rng, 50))),
+             (2, " ".join(some_words(rng, 50) + long[70:125])), (3, " ".join(long)),
+             (4, "A tiny, ONE."), (5, "tiny ones"), (6, " ".join(long[:20])), (7, "")]
+    found = leaks.find_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    size = len(items[0][1])
+    assert sorted((r["doc_id"], r["item_id"], r["edits"], r["found_chars"]) for r in found.collect()) == [
+        (1, 1, 0, 200), (2, 1, 0, 200), (3, 1, 0, size), (4, 2, 0, 8)]
+
+
 def test_licenses(spark):
     docs = frame(spark, [
         (0, "Released UNDER the MIT-license; under the mit license."), (1, None), (2, ""),
