@@ -29,7 +29,7 @@ LICENSES = [
     ("gpl-3", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
     ("gpl-2", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
     ("apache", "apache", r"apache(?: software)? license"),
     ("mit-0", "mit", r"mit no attribution(?: license)?"),
     ("mit", "mit", r"mit license"),
@@ -37,12 +37,40 @@ LICENSES = [
     ("bsd-4", "bsd", r"(?:4|four) clause bsd(?: license)?"),
     ("bsd-3", "bsd", r"(?:3|three) clause bsd(?: license)?"),
     ("bsd-2", "bsd", r"(?:2|two) clause bsd(?: license)?"),
+    ("bsd-4", "bsd", r"(?:original bsd|bsd (?:4|four) clause)(?: license)?"),
+    ("bsd-3", "bsd", r"bsd (?:3|three) clause(?: license)?"),
+    ("bsd-2", "bsd", r"bsd (?:2|two) clause(?: license)?"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"(?:zero|0) clause bsd(?: license)?"),
     ("bsd-3", "bsd", r"(?:new|revised|modified) bsd license"),
     ("bsd-2", "bsd", r"(?:simplified|freebsd) bsd license"),
     ("bsd", "bsd", r"bsd license"),
     ("isc", "isc", r"isc license"),
     ("mpl-2", "mozilla", r"mozilla public license(?: version| v)? 2(?: 0)?"),
     ("mpl", "mozilla", r"mozilla public license(?: 1 [01])?"),
+    ("mpl-2", "mpl", r"mpl ?v?2(?: 0)?"),
+    ("mpl", "mpl", r"mpl ?v?1(?: [01])?"),
+    ("epl", "epl", r"epl ?v?[12](?: 0)?"),
+    ("eupl", "eupl", r"eupl(?: ?v?1(?: [0-2])?)?"),
+    ("cddl", "cddl", r"cddl(?: ?v?1(?: [01])?)?"),
+    ("cddl", "common", r"common development and distribution license"),
+    ("gfdl", "gfdl", r"gfdl(?: ?v?1(?: [1-3])?)?"),
+    ("gfdl", "free", r"(?:gnu )?free documentation license"),
+    ("odbl", "odbl", r"odbl(?: ?v?1(?: 0)?)?"),
+    ("odbl", "open", r"open database license"),
+    ("sspl", "server", r"server side public license"),
+    ("busl", "business", r"business source license"),
+    ("psf", "python", r"python software foundation license"),
+    ("ms-pl", "microsoft", r"microsoft public license"),
+    ("ms-rl", "microsoft", r"microsoft reciprocal license"),
+    ("afl", "academic", r"academic free license"),
+    ("osl", "open", r"open software license"),
+    ("ncsa", "ncsa", r"ncsa open source license"),
+    ("lppl", "latex", r"latex project public license"),
+    ("upl", "universal", r"universal permissive license"),
+    ("postgresql", "postgresql", r"postgresql license"),
+    ("php", "php", r"php license"),
+    ("x11", "x11", r"x11 license"),
     ("epl", "eclipse", r"eclipse public license(?: (?:version |v)?[12](?: 0)?)?"),
     ("eupl", "european", r"european union public licen[cs]e"),
     ("artistic", "artistic", r"artistic license(?: 2 0)?"),
@@ -64,17 +92,71 @@ LICENSES = [
     ("public-domain", "domain", r"public domain"),
     ("proprietary", "rights", r"all rights reserved"),
 ]
+#: Names too short to tell by themselves; they count after the first phrases only.
+SHORT = [
+    ("mit-0", "mit", r"mit 0"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
+    ("apache", "apache", r"apache"),
+    ("bsd", "bsd", r"bsd"),
+    ("isc", "isc", r"isc"),
+    ("zlib", "zlib", r"zlib"),
+    ("artistic", "artistic", r"artistic(?: [12] 0)?"),
+    ("boost", "bsl", r"bsl 1 0"),
+    ("boost", "boost", r"boost"),
+    ("busl", "busl", r"busl 1 1"),
+    ("sspl", "sspl", r"sspl(?: 1 0)?"),
+    ("ofl", "ofl", r"ofl(?: 1 [01])?"),
+    ("psf", "psf", r"psf(?: 2 0)?"),
+    ("psf", "python", r"python 2 0"),
+    ("ms-pl", "ms", r"ms pl"),
+    ("ms-rl", "ms", r"ms rl"),
+    ("afl", "afl", r"afl(?: [1-3] [0-2])?"),
+    ("osl", "osl", r"osl(?: [1-3] [01])?"),
+    ("ncsa", "ncsa", r"ncsa"),
+    ("lppl", "lppl", r"lppl(?: 1 [0-3][ac]?)?"),
+    ("upl", "upl", r"upl(?: 1 0)?"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("php", "php", r"php 3 01?"),
+    ("x11", "x11", r"x11"),
+]
+#: Sentences that only the text of one license, or of one family, has.
+SENTENCES = [
+    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost", "permission", r"permission is hereby granted free of charge to any person or organization "
+                            r"obtaining a copy"),
+    ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any "
+                          r"purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms"
+                              r"(?: with or without modification are permitted)?"),
+    ("bsd-3", "endorse", r"may be used to endorse or promote products derived from this software"),
+    ("bsd-4", "advertising", r"all advertising materials mentioning features or use of this software "
+                             r"must display"),
+    ("zlib", "authors", r"in no event will the authors be held liable for any damages arising from the "
+                        r"use of this software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", r"do what the fuck you want to(?: public license)?"),
+    ("cc0", "waived", r"waived all copyright and related or neighboring rights"),
+    ("proprietary", "unauthorized", r"unauthorized copying of this file via any medium is strictly prohibited"),
+]
 #: How a notice leads up to a license's name, and how sure that makes it.
 PHRASES = [
     (r"(?:is |are )?(?:licen[cs]ed|released|distributed|available|published) under (?:the )?"
      r"(?:terms of (?:the )?)?", 1.0),
     (r"(?:spdx )?licen[cs]e identifier ", 1.0),
+    (r"licen[cs]e (?:is )?(?:the )?", 0.8),
     (r"under (?:the )?(?:terms of (?:the )?)?", 0.95),
     (r"subject to (?:the )?(?:terms of (?:the )?)?", 0.9),
     (r"(?:see|read) (?:the )?", 0.8),
-    (r"licen[cs]e (?:is )?(?:the )?", 0.8),
     (r"", 0.7),
 ]
+#: So many of the phrases are clear enough for a short name.
+CLEAR = 3
+#: All rules: pattern, confidence, license and keyword.
+RULES = [(phrase + name, sure, license_, keyword)
+         for k, (phrase, sure) in enumerate(PHRASES)
+         for license_, keyword, name in LICENSES + (SHORT if k < CLEAR else [])]
+RULES += [(sentence, 0.95, license_, keyword) for license_, keyword, sentence in SENTENCES]
 #: Phrases that always count, whatever stands around them.
 BASE = [("mit", "under the mit license"), ("apache-2", "apache license version 2"),
         ("cc-by-nc", "cc by nc")]
@@ -82,7 +164,11 @@ BASE = [("mit", "under the mit license"), ("apache-2", "apache license version 2
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A text without any of these has no notice.
-_GATE = ["licen", "gpl", "apache", "wtfpl", "cc", "creative", "public", "rights", "clause"]
+_GATE = ["licen", "gpl", "apache", "wtfpl", "cc", "creative", "public", "rights", "clause",
+         "hereby", "redistribution", "endorse", "advertising", "liable", "unencumbered", "fuck",
+         "waived", "unauthorized", "attribution"]
+#: Nor without any of these as a word.
+_GATE_WORDS = r"(?<![a-z0-9])(?:0?bsd|mpl|epl|eupl|cddl|gfdl|odbl)(?![a-uw-z])"
 
 
 def _plain(text: Column) -> Column:
@@ -124,10 +210,9 @@ def _notices(plain: Column) -> Column:
     without those inside another."""
     rules = F.array(*(
         F.struct(F.lit(rank).alias("rank"), F.lit(license_).alias("license"),
-                 F.lit(f" {keyword}").alias("keyword"), F.lit(phrase + name).alias("pattern"),
+                 F.lit(f" {keyword}").alias("keyword"), F.lit(pattern).alias("pattern"),
                  F.lit(sure).alias("sure"))
-        for rank, (phrase, sure, license_, keyword, name) in enumerate(
-            (*p, *lic) for p in PHRASES for lic in LICENSES)))
+        for rank, (pattern, sure, license_, keyword) in enumerate(RULES)))
     tried = F.filter(rules, lambda r: F.contains(plain, r["keyword"]))
     found = F.array_sort(F.flatten(F.transform(tried, lambda r: F.transform(
         _places(plain, r["pattern"]), lambda p: F.struct(
@@ -160,7 +245,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = F.sort_array(F.concat(*(_phrase(F.col("plain"), *b) for b in BASE)))
     counted = docs.select(F.col(id_col), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
                           text.alias("text"), F.lower(text).alias("lower"))
-    gate = reduce(or_, (F.contains("lower", F.lit(word)) for word in _GATE))
+    gate = reduce(or_, (F.contains("lower", F.lit(word)) for word in _GATE)) | F.col("lower").rlike(_GATE_WORDS)
     gated = counted.select(id_col, "n_words", F.when(gate, _plain(F.col("text"))).alias("plain"))
     none = F.array().cast("array<struct<start: int, end: int, license: string, confidence: double>>")
     return gated.select(id_col, "n_words",

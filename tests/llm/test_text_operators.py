@@ -231,6 +231,33 @@ def test_licenses(spark):
     assert (got[1]["n_words"], got[4]["n_words"]) == (0, 6)
 
 
+def example(pattern):
+    """A text that a rule's pattern matches: first choices, no optional parts."""
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: "" if m[2] else m[1], pattern)
+    return re.sub(r"\[(.)[^]]*\](\??)|.\?", lambda m: m[1] if m[1] and not m[2] else "", pattern).replace("\\d", "0")
+
+
+def test_every_license_rule_finds_its_example(spark):
+    texts = [example(rule[0]) for rule in licenses.RULES]
+    rows = licenses.scan_licenses(frame(spark, list(enumerate(texts)))).collect()
+    found = {r["doc_id"]: {n["license"] for n in r["notices"]} for r in rows}
+    missed = [(t, rule[2], found[i]) for i, (t, rule) in enumerate(zip(texts, licenses.RULES))
+              if rule[2] not in found[i]]
+    assert missed == []
+
+
+def test_license_identifiers_and_texts(spark):
+    want = {"SPDX-License-Identifier: MIT": "mit", "This is licensed under MIT.": "mit",
+            "BSD 3-Clause License": "bsd-3", "MPL-2.0": "mpl-2", "SPDX-License-Identifier: ISC": "isc",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+            "Redistribution and use in source and binary forms, with or without": "bsd",
+            "She studied at MIT and likes BSD.": None, "a simple example": None}
+    rows = licenses.scan_licenses(frame(spark, list(enumerate(want)))).collect()
+    found = {r["doc_id"]: [n["license"] for n in r["notices"]] for r in rows}
+    assert [found[i] for i in range(len(want))] == [[x] if x else [] for x in want.values()]
+
+
 def test_mix_reaches_targets(spark):
     rng = np.random.default_rng(5)
     sizes = {i: int(rng.integers(0, 40)) for i in range(900)}
