@@ -26,7 +26,7 @@ from cadenza.llm.hashing import mix64, window_minima, word_hashes
 
 SEED_WORDS = 5
 #: Any run of SEED_WORDS + WIDTH - 1 equal words holds a common seed.
-WIDTH = 8
+WIDTH = 5
 #: How many words after a seed its partners start: one partner in each range, the
 #: one with the smallest hash, so that edits between the two do not matter.
 APART = ((25, 35), (35, 45))
