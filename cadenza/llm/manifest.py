@@ -111,9 +111,10 @@ def prove_rows(leaves: DataFrame, id_col: str = "doc_id", source_col: str = "sou
     Returns all columns of ``leaves`` and ``subroot`` (the digest of the row's
     source), ``root`` and ``proof``.  A proof has a struct for each level from
     the leaf to the root: the digests ``before`` and ``after`` the row's own in
-    its run, joined.  An empty table gives an empty result.
+    its run, joined.  Columns of ``leaves`` with these names are replaced.  An empty
+    table gives an empty result.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in leaves.columns))
+    row = F.struct(*(F.col(f"`{c}`") for c in leaves.columns if c not in ("subroot", "root", "proof")))
     # Null comes before all names, the empty one too.
     named = leaves.select(row.alias("row"), F.col(id_col).alias("id"), F.col(leaf_col).alias("digest"),
                           F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("tree"))
