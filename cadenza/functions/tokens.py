@@ -59,8 +59,8 @@ def _raise_constant(name):
 
 
 def _parse_int(digits: str) -> int | float:
-    # Python limits the digits of an int; no id or time has so many.
-    return int(digits) if len(digits) < 1000 else float(digits)
+    # No id or time has so many digits; a float holds them, if only as infinity.
+    return int(digits) if len(digits) < 300 else float(digits)
 
 
 def parse_json_text(text: str):

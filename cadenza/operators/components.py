@@ -1,10 +1,9 @@
 """Connected components with the alternating large-star / small-star contraction.
 
-Learners linked through a shared address or guardian would give all pairs of
-a shared group as edges: quadratic in the group's size, and one placeholder
-address may hold a third of all learners.  Instead every shared thing (an
-address, a guardian) becomes a node of its own, linked to each of its
-learners, so edges grow linearly.
+Records linked through something they share (learners at one address) would give
+all pairs of a shared group as edges: quadratic in the group's size, and one
+placeholder address may hold a third of all learners.  ``links_through`` links each
+of them to the smallest one instead, so edges grow linearly.
 
 The edge set is then rewritten until every component is a star around its
 smallest node (Kiveris et al., "Connected Components in MapReduce and
@@ -16,7 +15,8 @@ Beyond", 2014):
   smallest of them.
 
 Both steps are a partial-aggregating ``min`` per node and a join back to the
-edges, so a node with millions of neighbours never gathers them in one task.
+edges.  The minima are read back before the join: only then can adaptive execution
+split the edges of a node with millions of neighbours over several tasks.
 The number of rounds grows with the logarithm of the component size rather
 than with its diameter.  Each round checkpoints the edges to cut the lineage,
 so a lost executor recomputes one round, not all of them.
@@ -28,6 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def links_through(rows: DataFrame, shared: str, node: str) -> DataFrame:
+    """(src, dst): each ``node`` of ``rows`` with the smallest node that has the same
+    ``shared`` value.  Nulls share nothing."""
+    rows = rows.select(F.col(shared).alias("_shared"), F.col(node).alias("src")).dropna()
+    least = rows.groupBy("_shared").agg(F.min("src").alias("dst")).checkpoint()
+    return rows.join(least, "_shared").select("src", "dst").where("src > dst")
+
+
 def _symmetric(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
@@ -35,7 +43,7 @@ def _symmetric(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     both = _symmetric(e)
     m = both.groupBy("src").agg(F.min("dst").alias("_m"))
-    m = m.select("src", F.least("src", "_m").alias("_m"))
+    m = m.select("src", F.least("src", "_m").alias("_m")).checkpoint()
     out = (both.join(m, "src").where(F.col("dst") > F.col("src"))
            .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
     return out.distinct()
@@ -44,7 +52,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     both = _symmetric(e)
     smaller = both.where(F.col("dst") < F.col("src"))
-    m = smaller.groupBy("src").agg(F.min("dst").alias("_m"))
+    m = smaller.groupBy("src").agg(F.min("dst").alias("_m")).checkpoint()
     spokes = (smaller.join(m, "src").where(F.col("dst") != F.col("_m"))
               .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
     centre = m.select("src", F.col("_m").alias("dst"))

@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.dates import strict_date
-from cadenza.functions.text import over_limit
+from cadenza.functions.text import over_limit, parse_text
 from cadenza.specs import TableSpec, row_key
 
 ALL_RULES = ("not_null", "too_long", "bad_type", "null_key", "duplicate_key",
@@ -85,7 +84,7 @@ def annotate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     if "too_long" in rules:
         entries += [_entry(over_limit(c, n), "too_long", c) for c, n in spec.limits.items()]
     if "bad_type" in rules:
-        entries += [_entry(F.col(c).isNotNull() & strict_date(c).isNull(), "bad_type", c)
+        entries += [_entry(F.col(c).isNotNull() & parse_text(c, dict(spec.columns)[c]).isNull(), "bad_type", c)
                     for c in spec.staged_text]
     if spec.key and "null_key" in rules:
         entries.append(_entry(F.col(spec.key).isNull(), "null_key", spec.key))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.components import connected_components
+from cadenza.operators.components import connected_components, links_through
 from cadenza.operators.sampling import sample_per_group
 from cadenza.plans.enrolment import guardian_accounts, known_ids
 from cadenza.sources.tables import AcademyTables
@@ -21,33 +21,17 @@ def household_components(child: DataFrame, child_address: DataFrame,
                          student: DataFrame) -> DataFrame:
     """Learners grouped into households through shared addresses or guardians.
 
-    Graph nodes are learners, addresses and guardians, each shared address or
-    guardian linked to its learners; a household is the set of learners of one
-    connected component, named by its smallest learner id.  Nodes are numbered
-    id * 3 + 0, 1 or 2 for learner, address and guardian, as decimals, which
-    hold this for every id.
+    Everyone at an address, and everyone a guardian has, is linked to the smallest
+    learner id there.  A household is a connected component of these links, named by
+    its smallest learner id.
     """
     learners = known_ids(child, alias="child_id")
-    via_address = (child_address.select("child_id", F.col("address_id").alias("other"))
-                   .where(F.col("other").isNotNull())
-                   .join(learners, "child_id", "left_semi"))
-    via_guardian = (student.select("child_id", F.col("parent_id").alias("other"))
-                    .where(F.col("other").isNotNull())
-                    .join(learners, "child_id", "left_semi"))
-
-    def node(kind: int, col: str):
-        return (F.col(col).cast("decimal(20,0)") * 3 + kind).cast("decimal(22,0)")
-    is_learner = F.col("node") % 3 == 0
-    learner_id = F.expr("node div 3")  # exact: learner nodes are multiples of 3
-    edges = (via_address.select(node(0, "child_id").alias("src"), node(1, "other").alias("dst"))
-             .unionByName(via_guardian.select(node(0, "child_id").alias("src"),
-                                              node(2, "other").alias("dst"))))
-    comp = connected_components(edges, learners.select(node(0, "child_id").alias("node")))
-    members = comp.where(is_learner).select(learner_id.alias("child_id"), "component")
-    heads = members.groupBy("component").agg(F.min("child_id").alias("household_id"),
-                                             F.count(F.lit(1)).alias("household_size"))
-    return members.join(heads, "component").select("child_id", "household_id",
-                                                   "household_size")
+    edges = (links_through(child_address.join(learners, "child_id", "left_semi"), "address_id", "child_id")
+             .unionByName(links_through(student.join(learners, "child_id", "left_semi"), "parent_id", "child_id")))
+    members = connected_components(edges, learners).select(
+        F.col("node").alias("child_id"), F.col("component").alias("household_id")).checkpoint()
+    sizes = members.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size")).checkpoint()
+    return members.join(sizes, "household_id").select("child_id", "household_id", "household_size")
 
 
 def approx_fee_quantiles(student: DataFrame, student_course: DataFrame, course: DataFrame,

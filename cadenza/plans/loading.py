@@ -13,6 +13,10 @@ DataFrames and Parquet tables:
   write job or not at all;
 * ``load_academy``: validate and load the nine tables parents first, with a
   quarantine, a completion marker and a safe rerun;
+* ``load_user_batches``: accounts role by role, each batch checked against those
+  stored before it;
+* ``load_text_files``: typed tables from text files, with a report of every value
+  that does not convert;
 * ``incremental_enrolment_load``: monthly batches with continuing serials,
   resumable after a failure.
 
@@ -26,24 +30,27 @@ import datetime as _dt
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import strict_date
-from cadenza.functions.text import cut_to_limit
+from cadenza.functions.text import cut_to_limit, parse_text
 from cadenza.operators import integrity as rules
 from cadenza.operators.serial import assign_serial
 from cadenza.session import work_path
 from cadenza.sources import fs
-from cadenza.sources.tables import AcademyTables
-from cadenza.specs import ACADEMY, ADDRESS, LOAD_ORDER, STUDENT_COURSE, TableSpec
+from cadenza.sources.tables import AcademyTables, read_text_table
+from cadenza.specs import ACADEMY, ADDRESS, LOAD_ORDER, STUDENT_COURSE, USERS, TableSpec
 
 #: Load date used for omitted defaults by the enrolment load.
 DEFAULT_LOAD_DATE = _dt.date(2025, 7, 19)
 #: Order in which enrolments receive serial ids.
 ENROLMENT_ORDER = ["registered_at", "student_id", "course_id", "id", "modality", "language"]
 COMPLETION_MARKER = "_load_complete"
+#: Roles whose accounts load together, in this order; all others follow.
+USER_BATCHES = (("admin", "sup"), ("maestro",), ("padre",), ("estudiante",))
 
 
 # --------------------------------------------------------------------------
@@ -69,8 +76,8 @@ def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     for c, t in spec.columns:
         col = F.col(c)
         if c in spec.staged_text:
-            col = strict_date(col)
-        elif c in spec.limits:
+            col = parse_text(col, t)
+        if c in spec.limits:
             col = cut_to_limit(col, spec.limits[c])
         cols.append(col.cast(t).alias(c))
     return df.select(*cols)
@@ -79,13 +86,13 @@ def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
 def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns present in ``df`` by name, coerced to their
     declared types (omitted columns are left to ``apply_defaults``).  A
-    non-null value that does not convert becomes NULL here and is reported by
-    the ``bad_type`` rule."""
+    non-null value that does not convert becomes NULL here; the ``bad_type`` rule
+    reports those of columns staged as text."""
     cols = []
     for c, t in spec.columns:
         if c not in df.columns:
             continue
-        col = strict_date(F.col(c)) if c in spec.staged_text else F.col(c).try_cast(t)
+        col = parse_text(c, t) if c in spec.staged_text else F.col(c).try_cast(t)
         cols.append(col.alias(c))
     return df.select(*cols)
 
@@ -198,6 +205,22 @@ SUMMARY_SCHEMA = ("table_name string, rows_read bigint, rows_accepted bigint, "
                   "rows_rejected bigint")
 
 
+def checked_rows(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
+                 stored: DataFrame | None = None) -> DataFrame:
+    """The rows with the rules they break, saved; secret columns are left out, so
+    that they are only ever written to the table itself."""
+    return rules.with_rules(rules.annotate(rows, spec, parents, stored)).drop(*spec.secret).checkpoint(eager=True)
+
+
+def accepted_rows(rows: DataFrame, checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that break no rule, with their secret columns.  The keys of accepted
+    rows are unique, so they find these again."""
+    accepted = checked.where(F.size("rules") == 0)
+    if not spec.secret:
+        return accepted.drop("rules")
+    return rows.join(accepted.select(spec.key), spec.key, "left_semi")
+
+
 def load_dataset(tables, specs: dict[str, TableSpec], target: str) -> DataFrame:
     """Validate and load related tables into ``target``; returns a count per table.
 
@@ -226,13 +249,11 @@ def load_dataset(tables, specs: dict[str, TableSpec], target: str) -> DataFrame:
         spec = specs[name]
         parents = {p: accepted_ids[p] for p in (r.parent for r in spec.references)
                    if p in accepted_ids}
-        checked = rules.with_rules(rules.annotate(tables[name], spec, parents))
-        checked = checked.checkpoint(eager=True)
+        checked = checked_rows(tables[name], spec, parents)
         ok = F.size("rules") == 0
-        conform_types(checked.where(ok), spec).write.mode("errorifexists") \
+        conform_types(accepted_rows(tables[name], checked, spec), spec).write.mode("errorifexists") \
             .parquet(f"{target}/{name}")
-        checked.where(~ok).drop(*spec.secret).write.mode("errorifexists") \
-            .parquet(f"{target}/_quarantine/{name}")
+        checked.where(~ok).write.mode("errorifexists").parquet(f"{target}/_quarantine/{name}")
         c = checked.agg(F.count(F.lit(1)).alias("read"),
                         F.count(F.when(~ok, 1)).alias("rejected")).first()
         read, rejected = int(c["read"]), int(c["rejected"])
@@ -261,6 +282,70 @@ def load_academy(t: AcademyTables, target: str) -> DataFrame:
                         {name: ACADEMY[name] for name in LOAD_ORDER}, target)
 
 
+# --------------------------------------------------------------------------
+# user accounts in batches
+
+def load_user_batches(users: DataFrame, roles: DataFrame, target: str,
+                      batches: tuple[tuple[str, ...], ...] = USER_BATCHES) -> DataFrame:
+    """Load user accounts role by role, each batch checked against those before it.
+
+    Batch n holds the accounts whose role is in the n-th group of ``batches``; a
+    last one holds all others, those without a known role included.  An account is
+    stored only if it breaks no rule; its id and email must be new both in its batch
+    and among the accounts stored so far.  So stored ids and emails are unique, and
+    a rejected row never blocks a later one.
+
+    Accepted rows go to ``target/accounts``, the others with their rules, but without
+    passwords, to ``target/quarantine``.  Returns (batch, id, accepted, rules), one
+    row per row of ``users``.
+    """
+    spark = users.sparkSession
+    named = F.create_map(*(x for n, group in enumerate(batches, 1) for role in group for x in (F.lit(role), F.lit(n))))
+    of_role = roles.select(F.col("id").alias("role_id"), F.element_at(named, F.col("role")).alias("batch"))
+    numbered = users.join(of_role.dropna().dropDuplicates(["role_id"]), "role_id", "left").withColumn(
+        "batch", F.coalesce("batch", F.lit(len(batches) + 1)))
+    folders: list[str] = []
+    for n in range(1, len(batches) + 2):
+        rows = numbered.where(F.col("batch") == n).select(*USERS.column_names)
+        stored = spark.read.parquet(*folders) if folders else None
+        checked = checked_rows(rows, USERS, {"roles": roles.select("id")}, stored)
+        folders.append(f"{target}/accounts/batch={n}")
+        accepted_rows(rows, checked, USERS).write.mode("errorifexists").parquet(folders[-1])
+        checked.where(F.size("rules") > 0).write.mode("errorifexists").parquet(f"{target}/quarantine/batch={n}")
+    accounts = spark.read.parquet(f"{target}/accounts").withColumn("rules", F.array().cast("array<string>"))
+    rejected = spark.read.parquet(f"{target}/quarantine")
+    columns = ["batch", "id", (F.size("rules") == 0).alias("accepted"), "rules"]
+    return accounts.select(*columns).unionByName(rejected.select(*columns))
+
+
+# --------------------------------------------------------------------------
+# text files
+
+def load_text_files(spark: SparkSession, source: str, target: str,
+                    specs: dict[str, TableSpec]) -> DataFrame:
+    """Load tables that arrive as text files (``source/<table>``, see
+    ``read_text_table``) into typed tables.
+
+    A row whose values all convert to their declared types is written to
+    ``target/<table>``; any other goes to ``target/_quarantine/<table>`` as text,
+    with the rules it breaks.  Returns one row per value that does not convert:
+    (table_name, column_name, rule, row_key).  No value is stored as null for want
+    of a type, and none is copied into the report.
+    """
+    found = []
+    for name, spec in specs.items():
+        text = spec.all_text()
+        checked = rules.annotate(read_text_table(spark, f"{source}/{name}", spec), text,
+                                 rules=("bad_type",)).checkpoint(eager=True)
+        rows = rules.with_rules(checked)
+        ok = F.size("rules") == 0
+        rows.where(ok).select(*(parse_text(c, t).alias(c) for c, t in spec.columns)) \
+            .write.mode("errorifexists").parquet(f"{target}/{name}")
+        rows.where(~ok).drop(*spec.secret).write.mode("errorifexists").parquet(f"{target}/_quarantine/{name}")
+        found.append(rules.violation_rows(checked, text))
+    return reduce(DataFrame.unionByName, found).select("table_name", "column_name", "rule", "row_key")
+
+
 # --------------------------------------------------------------------------
 # incremental monthly load
 
@@ -358,3 +443,8 @@ def incremental_enrolment_load_job(spark: SparkSession, root: str,
                                    target: str | None = None) -> DataFrame:
     return incremental_enrolment_load(AcademyTables(spark, root).student_course,
                                       target or work_path(spark, "incremental_enrolment_load"))
+
+
+def load_user_batches_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    t = AcademyTables(spark, root)
+    return load_user_batches(t.users, t.roles, target or work_path(spark, "load_user_batches"))

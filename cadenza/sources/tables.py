@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.specs import STAGED_SCHEMAS
+from cadenza.specs import STAGED_SCHEMAS, TableSpec
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +32,19 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format: {fmt}")
 
 
+#: Text files: a heading, every value in double quotes (doubled inside a value),
+#: and ``\\N`` for null, so that null is no empty text.
+TEXT_FORMAT = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_text_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a table from text files in ``TEXT_FORMAT``, every value as it stands
+    there.  ``parse_text`` gives it its declared type, and the ``bad_type`` rule
+    reports what has none."""
+    return spark.read.options(**TEXT_FORMAT).schema(spec.all_text().staged_schema()).csv(path)
+
+
 class AcademyTables:
     """Lazy accessors for every staged table under one root folder."""
 
@@ -73,6 +86,10 @@ class AcademyTables:
     def course(self) -> DataFrame:
         return self.table("course")
 
+    @cached_property
+    def course_meeting(self) -> DataFrame:
+        return self.table("course_meeting")
+
     @cached_property
     def teacher_course(self) -> DataFrame:
         return self.table("teacher_course")

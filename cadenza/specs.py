@@ -10,7 +10,7 @@ except ``child.birth_date``, which arrives as text and is declared a date.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -49,6 +49,10 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    def all_text(self) -> TableSpec:
+        """The same table, with every column staged as text."""
+        return replace(self, staged_text=tuple(self.column_names))
+
     def declared_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, t, True) for c, t in self.columns])
 
@@ -133,10 +137,15 @@ ROUTE_POLICY_SCHEMA = T.StructType([
     T.StructField("method", S), T.StructField("path", S),
     T.StructField("required_role", S)])
 
+COURSE_MEETING_SCHEMA = T.StructType([
+    T.StructField("id", L), T.StructField("course_id", L), T.StructField("weekday", I),
+    T.StructField("starts_at", I), T.StructField("ends_at", I)])
+
 #: Schemas of every table the jobs read, as stored.
 STAGED_SCHEMAS = {name: spec.staged_schema() for name, spec in ACADEMY.items()}
 STAGED_SCHEMAS["requests"] = REQUESTS_SCHEMA
 STAGED_SCHEMAS["route_policy"] = ROUTE_POLICY_SCHEMA
+STAGED_SCHEMAS["course_meeting"] = COURSE_MEETING_SCHEMA
 
 
 def row_key(spec: TableSpec):

@@ -11,9 +11,10 @@ from cadenza.plans.expected_sql import expected_sql
 from tests.helpers import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 TABLES = ["roles", "users", "child", "address", "child_address", "student", "course",
-          "teacher_course", "student_course", "requests", "route_policy"]
+          "teacher_course", "student_course", "requests", "route_policy", "course_meeting"]
 JOB_MODULES = ["cadenza.plans.enrolment", "cadenza.plans.integrity", "cadenza.plans.access",
-               "cadenza.plans.loading", "cadenza.plans.households", "cadenza.streaming.jobs"]
+               "cadenza.plans.loading", "cadenza.plans.households", "cadenza.plans.timetable",
+               "cadenza.plans.admissions", "cadenza.plans.recommendations", "cadenza.plans.learners", "cadenza.streaming.jobs"]
 
 
 def job_named(name: str):
