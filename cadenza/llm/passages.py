@@ -4,7 +4,8 @@
    seeds.  Each is matched with its first occurrence in the corpus, so a passage
    in many documents gives one match per document, not all pairs.  Parts of a
    passage may occur alone in earlier documents; so pairs of seeds some way
-   apart are matched too, each with the first document that has both.
+   apart whose first documents differ are matched too, each with the first
+   document that has both.
 2. The matches of two documents are chained: collinear matches add up, and
    words skipped in either document cost.  The best predecessor is the largest
    prefix of a Fenwick tree.
@@ -26,7 +27,7 @@ from cadenza.llm.hashing import mix64, window_minima, word_hashes
 
 SEED_WORDS = 5
 #: Any run of SEED_WORDS + WIDTH - 1 equal words holds a common seed.
-WIDTH = 5
+WIDTH = 8
 #: How many words after a seed its partners start: one partner in each range, the
 #: one with the smallest hash, so that edits between the two do not matter.
 APART = ((25, 35), (35, 45))
@@ -56,19 +57,20 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(rows, "id long, at long, seed long")
 
 
-def seed_pairs(at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seed_pairs(at: np.ndarray, seed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, words between the starts, hash) of the pairs of seeds of one
-    document, given by ascending ``at``."""
+    document, given by ascending ``at``, that do not have one ``first`` document:
+    if they do, it is matched by each of them already."""
     found = []
     for low, high in APART:
-        first, last = np.searchsorted(at, at + low), np.searchsorted(at, at + high)
-        best = first.copy()
-        for step in range(1, high - low):
-            other = first + step
-            ok = np.flatnonzero(other < last)
-            ok = ok[seed[other[ok]] < seed[best[ok]]]
-            best[ok] = other[ok]
-        i = np.flatnonzero(first < last)
+        start, end = np.searchsorted(at, at + low), np.searchsorted(at, at + high)
+        best = np.full(len(at), -1)
+        for step in range(high - low):
+            i = np.flatnonzero(start + step < end)
+            j = start[i] + step
+            better = (first[i] != first[j]) & ((best[i] < 0) | (seed[j] < seed[best[i]]))
+            best[i[better]] = j[better]
+        i = np.flatnonzero(best >= 0)
         j = best[i]
         found.append((at[i], at[j] - at[i], mix64(seed[i].view(np.uint64) * np.uint64(3)
                                                   + mix64(seed[j].view(np.uint64))).view(np.int64)))
@@ -76,16 +78,16 @@ def seed_pairs(at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _paired(seeds: DataFrame) -> DataFrame:
-    """The pairs of seeds of every document."""
+    """The pairs of seeds (id, at, seed, other) of every document."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [seed_pairs(*x) for x in zip(batch["at"], batch["seed"])]
+            found = [seed_pairs(*x) for x in zip(batch["at"], batch["seed"], batch["first"])]
             if found:
                 at, apart, pair = map(np.concatenate, zip(*found))
                 yield pd.DataFrame({"id": np.repeat(batch["id"], [len(a) for a, _, _ in found]),
                                     "at": at, "apart": apart, "seed": pair})
-    by_document = seeds.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("all"))
-    return (by_document.select("id", "all.at", "all.seed")
+    by_document = seeds.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "seed", "other"))).alias("all"))
+    return (by_document.select("id", "all.at", "all.seed", F.col("all.other").alias("first"))
             .mapInPandas(rows, "id long, at long, apart long, seed long"))
 
 
