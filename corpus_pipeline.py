@@ -9,7 +9,8 @@ one stage at most.
 
 All stages take null and empty texts and rows with null ids for clean, and give
 an empty result for an empty table.  Rows that repeat an id stand for one
-document and stay or go together.  Further columns pass through.
+document and stay or go together.  Further columns pass through, whatever their
+names.
 """
 
 from __future__ import annotations
@@ -21,10 +22,18 @@ from cadenza.llm import leaks, minhash, mixing, passages, toxicity
 from cadenza.session import work_path
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or the same after as many underscores as make it a new column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less the rows whose id is in the only column of ``ids``."""
-    gone = ids.toDF("_gone")
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = ids.toDF("gone")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +50,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too.  The
     rest of the document stays, be it empty."""
-    found = (passages.shared_passages(docs).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.struct("start", "end")).alias("_passages")))
-    cut = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn(
-        "text", passages.cut_passages(F.col("text"), F.col("_passages")))
+    id_, spans = _unused(docs, "id"), _unused(docs, "passages")
+    found = (passages.shared_passages(docs).groupBy(F.col("doc_id").alias(id_))
+             .agg(F.collect_list(F.struct("start", "end")).alias(spans)))
+    cut = docs.join(found, F.col("doc_id") == F.col(id_), "left").withColumn(
+        "text", passages.cut_passages(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(length))
-    return cut.select(*docs.columns)
+        cut = cut.withColumn("n_chars", F.when(F.col(id_).isNull(), F.col("n_chars")).otherwise(length))
+    return cut.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,15 +68,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every document as often as the corpus mix does; ``copy`` numbers its
-    rows from 1."""
+    """Take every document as often as the corpus mix does.  A new column ``copy``
+    (``_copy`` if there is one already) numbers its rows from 1."""
+    id_, source, copies = (_unused(docs, name) for name in ("id", "mixed_source", "copies"))
     taken = (mixing.mix_sources(docs, mixing.CORPUS_WEIGHTS, mixing.CORPUS_SHARE)
-             .where("copies > 0").select("doc_id", "source", "copies").distinct()
-             .toDF("_id", "_source", "_copies"))
-    both = docs.drop("copy").join(taken, docs["doc_id"].eqNullSafe(taken["_id"])
-                                  & docs["source"].eqNullSafe(taken["_source"]))
-    return (both.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .drop("_id", "_source", "_copies"))
+             .where("copies > 0").select("doc_id", "source", "copies").distinct().toDF(id_, source, copies))
+    both = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(id_)) & F.col("source").eqNullSafe(F.col(source)))
+    return (both.withColumn(_unused(docs, "copy"), F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+            .drop(id_, source, copies))
 
 
 STAGES = [
