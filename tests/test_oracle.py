@@ -14,7 +14,8 @@ TABLES = ["roles", "users", "child", "address", "child_address", "student", "cou
           "teacher_course", "student_course", "requests", "route_policy", "course_meeting"]
 JOB_MODULES = ["cadenza.plans.enrolment", "cadenza.plans.integrity", "cadenza.plans.access",
                "cadenza.plans.loading", "cadenza.plans.households", "cadenza.plans.timetable",
-               "cadenza.plans.admissions", "cadenza.plans.recommendations", "cadenza.plans.learners", "cadenza.streaming.jobs"]
+               "cadenza.plans.admissions", "cadenza.plans.recommendations", "cadenza.plans.learners",
+               "cadenza.plans.release", "cadenza.streaming.jobs"]
 
 
 def job_named(name: str):
