@@ -177,26 +177,32 @@ def _plain(text: Column) -> Column:
     return F.translate(spaced, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+#: Notices in one list while those inside others are dropped.
+_AT_ONCE = 64
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _places(plain: Column, pattern: Column) -> Column:
     """(start, end) in words of each match of a pattern of words."""
-    pattern = F.concat(F.lit(" (?:"), pattern, F.lit(")(?= )"))
-    hits = F.regexp_extract_all(plain, pattern, F.lit(0))
-    between = F.slice(F.split(plain, pattern, -1), 1, F.size(hits))
-    # Every word has one space before it, so spaces count words.
-    steps = F.zip_with(between, hits, lambda b, h: F.struct(_spaces(b).alias("skip"),
-                                                            _spaces(h).alias("long")))
-    start = F.struct(F.lit(0).alias("at"),
-                     F.array().cast("array<struct<start: int, end: int>>").alias("found"))
-    return F.aggregate(steps, start, lambda state, s: F.struct(
-        (state["at"] + s["skip"] + s["long"]).alias("at"),
-        F.concat(state["found"], F.array(F.struct(
-            (state["at"] + s["skip"]).alias("start"),
-            (state["at"] + s["skip"] + s["long"]).alias("end")))).alias("found")),
-        lambda state: state["found"])
+    pattern = F.concat(F.lit(" ((?:"), pattern, F.lit("))(?= )"))
+
+    def placed(hits: Column) -> Column:
+        # A sign that no word has marks the first word of each match.
+        words = F.split(F.regexp_replace(plain, pattern, F.lit(" \x01$1")), " ")
+        starts = F.filter(F.transform(words, lambda w, i: F.when(F.startswith(w, F.lit("\x01")), i - 1)),
+                          lambda i: i.isNotNull())
+        return F.zip_with(starts, hits, lambda i, h: F.struct(i.alias("start"), (i + _spaces(h)).alias("end")))
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    return _let(F.regexp_extract_all(plain, pattern, F.lit(0)),
+                lambda hits: F.when(F.size(hits) == 0, none).otherwise(placed(hits)))
 
 
 def _phrase(plain: Column, license_: str, phrase: str) -> Column:
@@ -218,15 +224,31 @@ def _notices(plain: Column) -> Column:
         _places(plain, r["pattern"]), lambda p: F.struct(
             p["start"].alias("start"), (-p["end"]).alias("minus_end"), r["rank"].alias("rank"),
             r["license"].alias("license"), r["sure"].alias("sure"))))))
+    return _let(found, _outermost)
+
+
+def _outermost(found: Column) -> Column:
+    """The notices that are in no other one.  In their order, a notice is inside an
+    earlier one if that reaches as far.
+
+    Each notice kept copies the list of those before it; so lists are made for a few
+    notices at a time.
+    """
     kind = "array<struct<start: int, end: int, license: string, confidence: double>>"
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(kind).alias("kept"))
-    # In this order a notice is inside an earlier one if that reaches as far.
-    return F.aggregate(found, start, lambda state, n: F.when(
-        -n["minus_end"] <= state["end"], state).otherwise(F.struct(
+
+    def add(state: Column, n: Column) -> Column:
+        return F.when(-n["minus_end"] <= state["end"], state).otherwise(F.struct(
             (-n["minus_end"]).alias("end"), F.concat(state["kept"], F.array(F.struct(
                 n["start"].alias("start"), (-n["minus_end"]).alias("end"),
-                n["license"].alias("license"), n["sure"].alias("confidence")))).alias("kept"))),
-        lambda state: state["kept"])
+                n["license"].alias("license"), n["sure"].alias("confidence")))).alias("kept")))
+
+    def add_some(state: Column, first: Column) -> Column:
+        start = F.struct(state["end"].alias("end"), F.array().cast(kind).alias("kept"))
+        return _let(F.aggregate(F.slice(found, first, F.lit(_AT_ONCE)), start, add), lambda new: F.struct(
+            new["end"].alias("end"), F.concat(state["kept"], F.array(new["kept"])).alias("kept")))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{kind}>").alias("kept"))
+    parts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(_AT_ONCE))
+    return F.aggregate(parts, start, add_some, lambda state: F.flatten(state["kept"]))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -91,7 +91,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     A word is typical of a class if the share of its documents that have it is
     ``contrast`` times that of the other class, and if so clear a difference is
     not to be expected by chance from any word of the vocabulary.  So a rare word
-    counts too, once a few documents tell.  Rows without an
+    counts too, once a few documents tell.  All such words enter a dictionary; there
+    are no more than the chosen documents have words.  Rows without an
     id, label or text teach nothing; with no toxic label every score is 0.
     """
     chosen = (labels.select(F.col(id_col).cast("long").alias("id"),
@@ -128,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         rows = (counts.where(F.col(own) / size >= contrast * (F.col(other) + 1) / others)
                 .select("word", evidence.alias("evidence"))
                 .where(F.col("evidence") >= float(np.log(vocabulary)))
-                .orderBy(F.desc("evidence"), "word").limit(COMMON).collect())
+                .orderBy(F.desc("evidence"), "word").collect())
         return np.array([r["word"] for r in rows], np.int64)
     typical_toxic = typical("a", "b", toxic, ordinary)
     typical_ordinary = typical("b", "a", ordinary, toxic)

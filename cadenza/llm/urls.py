@@ -31,12 +31,10 @@ class Level:
                 for i in range(self.hashes)]
 
     def holds(self, key: Column) -> Column:
-        words = F.array(*map(F.lit, self.words))
-        found = F.lit(True)
-        for bit in self.bits(key):
-            word = F.get(words, F.shiftright(bit, 6).cast("int"))
-            found &= F.getbit(word, (bit % 64).cast("int")) == 1
-        return found
+        # Spark folds this to one literal, however many words there are.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        return F.forall(F.array(*self.bits(key)), lambda bit: F.getbit(
+            F.get(words, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1)
 
 
 def _level(keys: DataFrame, n: int, others: int, seed: int) -> Level:
@@ -86,15 +84,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(rest[0], upper, lower), F.lit("")), F.coalesce(rest[1], F.lit(""))
 
 
-def _rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """What a rule for this URL could be: each domain the host belongs to, with
-    each beginning of the path as long as that of some rule."""
-    parts = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                          lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    fitting = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length(path))
-    return F.flatten(F.transform(domains, lambda d: F.transform(
-        fitting, lambda n: F.concat(d, F.substring(path, F.lit(1), n)))))
+def _rule_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """What a rule for this URL could be.  A shape is how many labels a rule's host
+    and how many characters its path has; of a host, only its last labels count."""
+    labels = F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+    fitting = F.filter(F.array(*(F.struct(F.lit(k).alias("labels"), F.lit(n).alias("n")) for k, n in shapes)),
+                       lambda x: (x["labels"] <= labels) & (x["n"] <= F.length(path)))
+    return F.transform(fitting, lambda x: F.concat(
+        F.call_function("substring_index", host, F.lit("."), -x["labels"]), F.substring(path, F.lit(1), x["n"])))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: DataFrame,
@@ -113,9 +110,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: DataFrame,
     """
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    rules = rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("n"), "verdict")
-    lengths = sorted(r["n"] for r in rules.select("n").distinct().collect())
-    keys = _rule_keys(F.col("host"), F.col("path"), lengths or [0])
+    rules = rules.select(F.concat("host", "path").alias("key"), "verdict",
+                         F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("n"))
+    shapes = sorted(map(tuple, rules.select("labels", "n").distinct().collect()))
+    keys = _rule_keys(F.col("host"), F.col("path"), shapes or [(1, 0)])
     universe = parsed.select("host", "path").distinct().select(F.explode(keys).alias("key")) \
         .distinct().checkpoint()
     allowing, blocking = (build_cascade(rules.where(F.col("verdict") == v), universe)

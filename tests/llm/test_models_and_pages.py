@@ -138,3 +138,15 @@ def test_pipeline(spark, tmp_path):
     assert toxic - near == {1001} and repeated == near and near - leaked == {2, 1002}
     assert {1003, None} <= leaked and mixed <= leaked
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == left.count()
+
+
+def test_hosts_of_any_length_and_long_lists(spark):
+    """Made-up hosts: one of 20,000 labels, and 30,000 unwanted ones."""
+    long = "a." * 20_000 + "example.org"
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), F.format_string("http://h%d.net/", "id").alias("url"))
+    pages = pages.union(spark.createDataFrame([(-1, f"http://{long}/es/x"), (-2, f"http://{long}/x")], pages.schema))
+    rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
+    unwanted = spark.range(0, 60_000, 2).select(F.format_string("h%d.net", "id").alias("host"))
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in urls.judge_urls(pages, rules, unwanted).collect()}
+    assert got.pop(-1) == ("example.org/es/", "block") and got.pop(-2) == ("org/", "allow")
+    assert len(got) == 60_000 and all(v == (None, "allow" if i % 2 else "block") for i, v in got.items())
