@@ -143,22 +143,21 @@ def write_audit(requests: DataFrame, route_policy: DataFrame, out: str,
                 secret=None) -> None:
     """Write decisions as Parquet partitioned by request day (UTC).
 
-    Decisions are checkpointed first (the token and body checks then run
-    once, and the write does not depend on the source's lineage), then
-    range-partitioned on (day, request_id): each task writes a contiguous run
-    of days, so the table gets about one file per task and day boundary
-    rather than one per task and day, and a busy day is still spread over
-    several tasks.
+    One job decides, shuffles and writes.  A day's rows are spread over one task in
+    a hundred, by their request ids: so a busy day fits, and a day has few files.
     """
     d = decide(requests, route_policy, secret).withColumn("day", utc_day("ts"))
-    d = d.select(*AUDIT_COLUMNS, "day").checkpoint(eager=True)
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (d.repartitionByRange(n, "day", "request_id")
+    part = F.pmod(F.xxhash64("request_id"), F.lit(n // 100 + 1))
+    (d.select(*AUDIT_COLUMNS, "day").repartition(n, "day", part)
      .write.mode("errorifexists").partitionBy("day").parquet(out))
 
 
 def _decided_unique(requests: DataFrame, route_policy: DataFrame, secret=None) -> DataFrame:
-    return decide(dedup_requests(requests), route_policy, secret)
+    """The decision for each request, once.  Copies of a row are decided alike, so
+    they are dropped afterwards: bodies and tokens are never shuffled."""
+    d = decide(requests, route_policy, secret)
+    return dedup_requests(d.select("request_id", "ts", "method", "path", "status", "reason", "user_id"))
 
 
 def access_outcomes_by_route_day(requests: DataFrame, route_policy: DataFrame,
@@ -171,11 +170,10 @@ def access_outcomes_by_route_day(requests: DataFrame, route_policy: DataFrame,
 
 
 def _valid_claims(requests: DataFrame, secret=None) -> DataFrame:
-    r = dedup_requests(requests)
-    v = _verified(r, extract_bearer("authorization"), secret)
-    return v.where(F.coalesce(F.col("_v.valid"), F.lit(False))).select(
+    v = _verified(requests, extract_bearer("authorization"), secret)
+    return dedup_requests(v.where(F.coalesce(F.col("_v.valid"), F.lit(False))).select(
         "request_id", "ts", F.col("_v.payload_id").alias("user_id"),
-        F.col("_v.role").alias("role"))
+        F.col("_v.role").alias("role")))
 
 
 def role_claim_mismatch(requests: DataFrame, users: DataFrame, roles: DataFrame,
@@ -208,11 +206,11 @@ def unknown_token_subjects(requests: DataFrame, users: DataFrame, secret=None) -
 
 def expired_token_usage(requests: DataFrame, secret=None) -> DataFrame:
     """Daily requests per user presenting a signed but expired or early token."""
-    r = dedup_requests(requests)
-    v = _verified(r, extract_bearer("authorization"), secret)
+    v = _verified(requests, extract_bearer("authorization"), secret)
     v = v.where(F.col("_v.failure").isin("expired", "not_yet_valid"))
-    return (v.groupBy(utc_day("ts").alias("day"), F.col("_v.payload_id").alias("user_id"),
-                      F.col("_v.failure").alias("failure"))
+    v = dedup_requests(v.select("request_id", "ts", F.col("_v.payload_id").alias("user_id"),
+                                F.col("_v.failure").alias("failure")))
+    return (v.groupBy(utc_day("ts").alias("day"), "user_id", "failure")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 

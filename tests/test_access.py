@@ -208,3 +208,20 @@ def test_audit_matches_independent_implementation(spark, sf001):
     got = Counter((r.request_id, r.status, r.reason, r.user_id, r.role)
                   for r in access.audit_access(t.requests, t.route_policy).collect())
     assert got == want
+
+
+def test_claims_of_valid_tokens_and_times_of_any_size(spark):
+    """Every column of the claims, for made-up tokens with odd ids, roles and times."""
+    far = '{"id": 7, "role": "maestro", "exp": ' + "9" * 400 + "}"
+    early = far.replace("exp", "nbf")
+    tokens = {1: token(GOOD), 2: token({"role": "admin"}), 3: token({"id": "7", "role": None}), 4: token({"id": 2 ** 63}),
+              5: token({**GOOD, "exp": T0S}), 6: token(None, raw_payload=far.encode()),
+              7: token(None, raw_payload=early.encode()), 8: token(GOOD, key=b"other")}
+    rows = [(i, T0.replace(tzinfo=None), "GET", "/", f"Bearer {t}", None, None) for i, t in tokens.items()]
+    log = spark.createDataFrame(rows, REQUESTS_SCHEMA)
+    claims = access.token_claims(log, KEY)
+    assert claims.columns == ["request_id", "user_id", "role"]
+    assert sorted(map(tuple, claims.collect())) == [
+        (1, 7, "maestro"), (2, None, "admin"), (3, None, None), (4, None, None), (6, 7, "maestro")]
+    failures = {r["request_id"]: r["failure"] for r in access.token_verification(log, KEY).collect()}
+    assert failures[6] is None and failures[7] == "not_yet_valid" and failures[5] == "expired"
