@@ -9,6 +9,9 @@ position in the text less position in the item, differ by at most e.  So:
    only bands that reach the bound go on;
 3. an alignment limited to the band counts the edits.
 
+A repetitive item, such as a grid of numbers, shares each of its q-grams with many
+places on many diagonals; there step 2 counts places of the text in wider bands.
+
 Long items are also searched in overlapping windows, each like an item of its
 own, so that a document that quotes only a part is found.
 """
@@ -29,6 +32,10 @@ PER_PASS = 1_000_000
 WINDOW, STEP = 200, 40
 _BREAKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _TABLE = 22
+#: An item that has one q-gram more often is repetitive.
+REPEATED = 8
+#: Shared q-grams counted at once, which bounds the memory that long texts take.
+AT_ONCE = 2_000_000
 
 
 def normalised(text: bytes | None) -> np.ndarray:
@@ -90,50 +97,107 @@ def edits_within(item: np.ndarray, text: np.ndarray, first: int, last: int, most
 
 
 class _Index:
-    """The q-grams of some benchmark items."""
+    """The q-grams of some benchmark items and of their windows."""
 
-    def __init__(self, items: list[np.ndarray], budget: float):
-        self.items = items
-        sizes = np.array([len(x) for x in items])
+    def __init__(self, bodies: dict[int, np.ndarray], budget: float):
+        # Windows of a repetitive item may be equal; each is searched once.
+        parts = {(k, x.tobytes()): None for k, body in bodies.items() for x in pieces(body)}
+        self.items = [(k, x, len(x) == len(bodies[k])) for k, x in parts]
+        sizes = np.array([len(x) for _, x, _ in self.items])
         self.edits = np.minimum((sizes * budget).astype(int), (sizes - Q) // Q)
         self.least = sizes + 1 - Q * (self.edits + 1)
-        self.width = 2 ** np.ceil(np.log2(self.edits + 1)).astype(int)
-        grams = [_grams(x) for x in items]
+        self.spread = self.edits.copy()
+        grams, places = [], []
+        for i, (_, x, _) in enumerate(self.items):
+            gram = _grams(np.frombuffer(x, np.uint8))
+            once, times = np.unique(gram, return_counts=True)
+            if times.max() > REPEATED:
+                # Every place in the text would match many in the item.  Count it
+                # once, for all diagonals on which the item can reach it.
+                self.spread[i] += len(gram) - 1
+                grams.append(once)
+                places.append(np.zeros(len(once), int))
+            else:
+                grams.append(gram)
+                places.append(np.arange(len(gram)))
+        self.width = 2 ** np.ceil(np.log2(self.spread + 1)).astype(int)
         gram = np.concatenate(grams)
         order = np.argsort(gram, kind="stable")
         self.gram = gram[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.at = np.concatenate(places)[order]
         self.known = np.zeros(1 << _TABLE, bool)
         self.known[self.gram >> np.uint64(64 - _TABLE)] = True
 
-    def find(self, text: np.ndarray) -> list[tuple[int, int]]:
-        """(item, edits) for each item found in a text."""
+    def _bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item, band) where enough q-grams are shared, in order."""
         grams = _grams(text)
         place = np.flatnonzero(self.known[grams >> np.uint64(64 - _TABLE)])
         low = np.searchsorted(self.gram, grams[place], "left")
         times = np.searchsorted(self.gram, grams[place], "right") - low
-        if not times.any():
-            return []
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(place, times) - self.at[entry]
-        width = self.width[item]
-        band = diagonal // width
-        # Bands overlap by the edits, so that some band has all shared q-grams.
-        also = diagonal - band * width <= self.edits[item]
-        key = np.stack((np.concatenate((item, item[also])),
-                        np.concatenate((band, band[also] - 1))))
-        (items, bands), shared = np.unique(key, axis=1, return_counts=True)
-        best: dict[int, int] = {}
-        for k, b in zip(*(x[shared >= self.least[items]].tolist() for x in (items, bands))):
-            most = int(min(self.edits[k], best.get(k, self.edits[k])))
-            first, spare = b * int(self.width[k]), int(self.edits[k])
-            edits = edits_within(self.items[k], text, first - spare,
-                                 first + int(self.width[k]) + 2 * spare, most)
-            if edits <= most:
-                best[k] = edits
-        return sorted(best.items())
+        place, low, times = (x[times > 0] for x in (place, low, times))
+        keys, counts = [np.empty(0, int)], [np.empty(0, int)]
+        total = np.cumsum(times)
+        cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, AT_ONCE))
+        for a, b in zip(cuts, [*cuts[1:], len(place)]):
+            n = times[a:b]
+            entry = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item = self.item[entry]
+            diagonal = np.repeat(place[a:b], n) - self.at[entry]
+            width = self.width[item]
+            band = diagonal // width
+            # Bands overlap, so that some band has all shared q-grams.
+            also = diagonal - band * width <= self.spread[item]
+            # Diagonals start at most one item before the text.
+            key = (item << 40) + band + (1 << 39)
+            key, shared = np.unique(np.concatenate((key, key[also] - 1)), return_counts=True)
+            keys.append(key)
+            counts.append(shared)
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
+        shared = np.bincount(which, np.concatenate(counts), len(key))
+        item = key >> 40
+        enough = shared >= self.least[item]
+        return item[enough], (key[enough] & ((1 << 40) - 1)) - (1 << 39)
+
+    def find(self, text: np.ndarray) -> dict[int, tuple[int, int]]:
+        """For each item found in a text how many characters of it, negated, and
+        with how many edits: the whole item if possible, else its best window."""
+        items, bands = self._bands(text)
+        best: dict[int, tuple[int, int]] = {}
+        whole_text = text.tobytes() if len(items) else b""
+        cuts = np.flatnonzero(np.diff(items, prepend=-1))
+        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(items)]):
+            i = int(items[a])
+            name, piece, whole = self.items[i]
+            size, edits = best.get(name, (0, int(self.edits[i]) + 1))
+            # An item comes before its windows.
+            if not whole and (-size > len(piece) or edits == 0):
+                continue
+            if piece in whole_text:
+                best[name] = (-len(piece), 0)
+                continue
+            data, spare, width = np.frombuffer(piece, np.uint8), int(self.edits[i]), int(self.width[i])
+            most = min(spare, edits - 1)
+            for first, last in _joined(bands[a:b] * width - spare,
+                                       bands[a:b] * width + width + int(self.spread[i]) + spare):
+                edits = edits_within(data, text, first, last, most)
+                if edits <= most:
+                    best[name] = (-len(piece), edits)
+                    most = edits - 1
+        return best
+
+
+def _joined(first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of diagonals, given in order, with those that overlap joined up to
+    a length at which an alignment's rows still fit a processor's cache."""
+    start, end = int(first[0]), int(last[0])
+    for a, b in zip(first[1:].tolist(), last[1:].tolist()):
+        if a <= end and b - start <= 1 << 15:
+            end = b
+        else:
+            yield start, end
+            start, end = a, b
+    yield start, end
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = 0.05,
@@ -167,18 +231,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = 0.05,
         names, bodies = zip(*part)
 
         def search(batches: Iterator[pd.DataFrame], names=names, bodies=bodies) -> Iterator[pd.DataFrame]:
-            parts = [(k, x) for k, body in enumerate(bodies) if len(body) >= Q for x in pieces(body)]
-            index = _Index([x for _, x in parts], budget) if parts else None
+            long = {k: x for k, x in enumerate(bodies) if len(x) >= Q}
+            index = _Index(long, budget) if long else None
             short = _Short({k: x.tobytes() for k, x in enumerate(bodies) if len(x) < Q})
             for batch in batches:
                 found = []
                 for i, text in batch.itertuples(index=False):
                     text = normalised(text)
                     best = {k: (-len(bodies[k]), 0) for k in short.find(text)}
-                    for part, edits in index.find(text) if index else ():
-                        k, x = parts[part]
-                        # The whole item comes before its windows.
-                        best[k] = min(best.get(k, (0, 0)), (-len(x), edits))
+                    best |= index.find(text) if index else {}
                     found += [(i, names[k], edits, len(bodies[k]), -size)
                               for k, (size, edits) in sorted(best.items())]
                 yield pd.DataFrame(found, columns=["id", "item_id", "edits", "item_chars", "found_chars"])

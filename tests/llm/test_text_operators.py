@@ -214,6 +214,35 @@ def test_leaks_of_parts_and_of_short_items(spark):
         (1, 1, 0, 200), (2, 1, 0, 200), (3, 1, 0, size), (4, 2, 0, 8)]
 
 
+def test_leaks_of_repetitive_items(spark):
+    """Made-up grids of numbers, against a full alignment and in a long text."""
+    rng = np.random.default_rng(42)
+    grids = ["0 1 " * 40, "7 7 7 0 " * 22, "12 " * 50, "0 0 0 0 1 " * 15 + "end of it"]
+    items = [(k, g) for k, g in enumerate(grids)]
+    texts = []
+    for i in range(60):
+        body = list(grids[i % 4])
+        for at in rng.integers(0, len(body), i // 5):
+            body[at] = "5"
+        texts.append((i, "intro " + "".join(body) + grids[(i + 1) % 4][:60]))
+    want = {}
+    for i, t in texts:
+        for k, item in items:
+            a, b = (bytes(leaks.normalised(x.encode())) for x in (item, t))
+            edits = edit_distance_within(a, b)
+            if edits <= int(len(a) * 0.05):
+                want[i, k] = edits
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["edits"]
+           for r in leaks.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == want and len(want) > 15
+
+    long = [(1, "0 1 " * 250_000), (2, ("0 1 " * 9 + "2 ") * 27_000), (3, "0 " * 500_000)]
+    benchmark = spark.createDataFrame([(9, "0 1 " * 225)], "item_id long, text string")
+    found = leaks.find_leaks(frame(spark, long), benchmark).collect()
+    assert [(r["doc_id"], r["edits"], r["found_chars"]) for r in found if r["doc_id"] != 2] == [(1, 0, 899)]
+
+
 def test_licenses(spark):
     docs = frame(spark, [
         (0, "Released UNDER the MIT-license; under the mit license."), (1, None), (2, ""),
