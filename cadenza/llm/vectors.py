@@ -26,6 +26,8 @@ from cadenza.operators.components import connected_components
 CELL, MOST_PIVOTS = 8192, 1024
 #: Vectors that a task compares with as many others at once.
 BLOCK = 4096
+#: How many of them at once.
+SLICE = 256
 
 
 def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,28 +75,31 @@ def _partners(cosine: float):
         a, b = (np.frombuffer(b"".join(x["unit"]), float).reshape(len(x), -1) for x in (own, all_))
         a_id, b_id, copies = own["id"].to_numpy(), all_["id"].to_numpy(), all_["copies"].to_numpy()
         wide = b.astype(np.float32).T
-        links, left, right = np.zeros(len(a), np.int64), [np.empty(0, int)], [np.empty(0, int)]
-        for start in range(0, len(a), 512):
-            part = a[start: start + 512]
+        links, other, joined = np.zeros(len(a), np.int64), b_id.copy(), []
+        # Slices bound the memory: close vectors may all be partners of each other.
+        for start in range(0, len(a), SLICE):
+            part, own_id = a[start: start + SLICE], a_id[start: start + SLICE]
             i, j = np.nonzero(part.astype(np.float32) @ wide >= cosine - 1e-4)
-            for k in range(0, len(i), 1 << 18):
-                x, y = i[k: k + (1 << 18)], j[k: k + (1 << 18)]
-                ok = (np.einsum("ij,ij->i", part[x], b[y]) >= cosine) & (a_id[start + x] != b_id[y])
-                x, y = x[ok] + start, y[ok]
-                links += np.bincount(x, copies[y], len(a)).astype(np.int64)
-                left.append(x)
-                right.append(y)
-        left, right = np.concatenate(left), np.concatenate(right)
-        # Smallest id within reach, until nothing changes: a star for each group.
-        group, other = a_id.copy(), b_id.copy()
-        while len(left):
-            least = np.minimum(group[left], other[right])
-            if (least == group[left]).all() and (least == other[right]).all():
-                break
-            np.minimum.at(group, left, least)
-            np.minimum.at(other, right, least)
-        return pd.concat([pd.DataFrame({"id": a_id, "links": links, "group": group}),
-                          pd.DataFrame({"id": b_id, "links": 0, "group": other})[other != b_id]])
+            ok = own_id[i] != b_id[j]
+            for k in range(0, len(i), 1 << 15):
+                x, y = i[k: k + (1 << 15)], j[k: k + (1 << 15)]
+                ok[k: k + (1 << 15)] &= np.einsum("ij,ij->i", part[x], b[y]) >= cosine
+            i, j = i[ok], j[ok]
+            links[start: start + SLICE] = np.bincount(i, copies[j], len(part))
+            # Smallest id within reach, until nothing changes: a star for each group.
+            group, before = own_id.copy(), other.copy()
+            while len(i):
+                least = np.minimum(group[i], other[j])
+                if (least == group[i]).all() and (least == other[j]).all():
+                    break
+                np.minimum.at(group, i, least)
+                np.minimum.at(other, j, least)
+            # A group that an earlier slice named is linked by its old name.
+            joined.append(pd.DataFrame({"id": np.concatenate((own_id, before)),
+                                        "group": np.concatenate((group, other))})
+                          .query("id != group").drop_duplicates())
+        return pd.concat([pd.DataFrame({"id": a_id, "links": links, "group": a_id}),
+                          pd.concat(joined).drop_duplicates().assign(links=0)[["id", "links", "group"]]])
     return compare
 
 
@@ -107,9 +112,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec
     other vectors are linked directly, the smallest id of the group, and whether
     it is the row's own.
 
-    Vectors must have one dimension throughout.  A vector that is null, empty or
-    zero, or holds null or non-finite components, links with nothing.  So does
-    a row with a null id; its component is null and it is kept.  Rows that
+    A vector that is null, empty or zero, holds null or non-finite components, or
+    has another dimension than most, links with nothing.  So does a row with a
+    null id; its component is null and it is kept.  Rows that
     repeat an id stand for one vector.  An empty table gives an empty result;
     other columns are not read.
     """
@@ -117,6 +122,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec
                           F.col(vector_col).cast("array<double>").alias("vector"))
     clean = (rows.where("id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
              .mapInPandas(_unit, "id long, unit binary").dropDuplicates(["id"]).checkpoint())
+    usual = clean.groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    clean = clean.where(F.length("unit") == (usual["size"] if usual else 0))
     kinds = clean.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     n = kinds.count()
     pivots = [r["unit"] for r in kinds.orderBy(F.xxhash64("id"))

@@ -4,8 +4,10 @@ the corpus pipeline on a small corpus with odd rows.  All rows are made up."""
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -66,15 +68,31 @@ def test_many_rare_insults_are_learnt(spark):
     assert np.mean([r["found"] for r in got if not r["toxic"]]) < 0.02
 
 
+def test_a_block_of_close_vectors_takes_little_memory():
+    rng = np.random.default_rng(14)
+    unit = 1 + rng.normal(size=(4096, 64)) * 0.01
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    side = pd.DataFrame({"id": np.arange(4096), "copies": 1, "unit": [v.tobytes() for v in unit]})
+    block = pd.concat([side.assign(side=0), side.assign(side=1)])
+    tracemalloc.start()
+    found = vectors._partners(0.95)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    assert found["links"].sum() == 4096 * 4095 and set(found["group"][found["links"] == 0]) == {0}
+
+
 def test_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 60)
+    monkeypatch.setattr(vectors, "SLICE", 16)
     monkeypatch.setattr(vectors, "BLOCK", 50)
     rng = np.random.default_rng(12)
     centres = rng.normal(size=(12, 6))
     rows = [(i, (centres[i % 12] + rng.normal(size=6) * 0.25).tolist()) for i in range(400)]
     rows += [(400 + i, rows[i][1]) for i in range(30)] + [(430, (2 * np.array(rows[0][1])).tolist())]
     odd = [(500, None), (501, [0.0] * 6), (502, [1.0, None, 1.0, 1.0, 1.0, 1.0]),
-           (503, [float("nan")] * 6), (504, [float("inf")] + [1.0] * 5), (None, rows[0][1])]
+           (503, [float("nan")] * 6), (504, [float("inf")] + [1.0] * 5), (505, [1.0, 2.0]),
+           (506, [1.0, 2.0]), (None, rows[0][1])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     m = np.array([v for _, v in rows])
     m /= np.linalg.norm(m, axis=1, keepdims=True)
@@ -85,7 +103,7 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
     got = {r["vec_id"]: r for r in vectors.similar_vectors(frame).collect()}
     for i in range(len(rows)):
         assert (got[i]["n_links"], got[i]["component_id"]) == (linked[i].sum() - 1, group[i])
-    assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(500, 505))
+    assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(500, 507))
     assert got[None]["kept"] and vectors.similar_vectors(frame.limit(0)).count() == 0
 
 
