@@ -139,6 +139,104 @@ SENTENCES = [
     ("cc0", "waived", r"waived all copyright and related or neighboring rights"),
     ("proprietary", "unauthorized", r"unauthorized copying of this file via any medium is strictly prohibited"),
 ]
+#: Rarer licenses by their full names, which tell without a phrase before them.
+RARE = [
+    ("aal", "attribution", r"attribution assurance license"),
+    ("aladdin", "aladdin", r"aladdin free public license"),
+    ("apl", "adaptive", r"adaptive public license"),
+    ("apsl", "apple", r"apple public source license"),
+    ("beerware", "beer", r"beer ?ware license"),
+    ("bittorrent", "bittorrent", r"bittorrent open source license"),
+    ("blueoak", "blue", r"blue oak model license"),
+    ("cal", "cryptographic", r"cryptographic autonomy license"),
+    ("catosl", "computer", r"computer associates trusted open source license"),
+    ("cdla-permissive", "community", r"community data license agreement permissive"),
+    ("cdla-sharing", "community", r"community data license agreement sharing"),
+    ("cecill", "cecill", r"cecill(?: [bc])?(?: free software)? license"),
+    ("cern-ohl", "cern", r"cern open hardware licen[cs]e"),
+    ("clartistic", "clarified", r"clarified artistic license"),
+    ("commons-clause", "commons", r"commons clause"),
+    ("condor", "condor", r"condor public license"),
+    ("cpal", "common", r"common public attribution license"),
+    ("cpl", "common", r"common public license"),
+    ("cua-opl", "cua", r"cua office public license"),
+    ("curl", "curl", r"curl license"),
+    ("ecl", "educational", r"educational community license"),
+    ("efl", "eiffel", r"eiffel forum license"),
+    ("elastic", "elastic", r"elastic license"),
+    ("entessa", "entessa", r"entessa public license"),
+    ("erlpl", "erlang", r"erlang public license"),
+    ("eudatagrid", "eu", r"eu datagrid software license"),
+    ("frameworx", "frameworx", r"frameworx open license"),
+    ("fsfap", "gnu", r"gnu all permissive license"),
+    ("ftl", "freetype", r"freetype(?: project)? license"),
+    ("hippocratic", "hippocratic", r"hippocratic license"),
+    ("ibm-pl", "ibm", r"ibm public license"),
+    ("imagemagick", "imagemagick", r"imagemagick license"),
+    ("info-zip", "info", r"info zip license"),
+    ("intel", "intel", r"intel open source license"),
+    ("ipa", "ipa", r"ipa font license"),
+    ("jabber", "jabber", r"jabber open source license"),
+    ("lal", "free", r"free art license"),
+    ("libpng", "libpng", r"libpng license"),
+    ("libtiff", "libtiff", r"libtiff license"),
+    ("llama", "llama", r"llama(?: \d)? community license"),
+    ("llgpl", "lisp", r"lisp lesser general public license"),
+    ("lpl", "lucent", r"lucent public license"),
+    ("miros", "miros", r"miros licen[cs]e"),
+    ("motosoto", "motosoto", r"motosoto open source license"),
+    ("mulan", "mulan", r"mulan permissive software license"),
+    ("multics", "multics", r"multics license"),
+    ("naumen", "naumen", r"naumen public license"),
+    ("ngpl", "nethack", r"nethack general public license"),
+    ("nokia", "nokia", r"nokia open source license"),
+    ("npl", "netscape", r"netscape public license"),
+    ("nposl", "non", r"non profit open software license"),
+    ("oclc", "oclc", r"oclc research public license"),
+    ("odc-by", "open", r"open data commons attribution license"),
+    ("ogl", "open", r"open government licen[cs]e"),
+    ("ogtsl", "open", r"open group test suite license"),
+    ("oldap", "openldap", r"openldap public license"),
+    ("openssl", "openssl", r"openssl license"),
+    ("opl", "open", r"open publication license"),
+    ("parity", "parity", r"parity public license"),
+    ("pddl", "open", r"open data commons public domain dedication and license"),
+    ("polyform-nc", "polyform", r"polyform noncommercial license"),
+    ("polyform-sb", "polyform", r"polyform small business license"),
+    ("prosperity", "prosperity", r"prosperity public license"),
+    ("qpl", "q", r"q public license"),
+    ("rail", "responsible", r"responsible ai license"),
+    ("realnetworks", "realnetworks", r"realnetworks public source license"),
+    ("ricoh", "ricoh", r"ricoh source code public license"),
+    ("rpl", "reciprocal", r"reciprocal public license"),
+    ("ruby", "ruby", r"ruby license"),
+    ("sgi-b", "sgi", r"sgi free software license"),
+    ("simpl", "simple", r"simple public license"),
+    ("sissl", "sun", r"sun industry standards source license"),
+    ("sleepycat", "sleepycat", r"sleepycat license"),
+    ("spl", "sun", r"sun public license"),
+    ("tcl", "tcl", r"tcl tk license"),
+    ("ufl", "ubuntu", r"ubuntu font licen[cs]e"),
+    ("unicode", "unicode", r"unicode license agreement"),
+    ("vim", "vim", r"vim license"),
+    ("vsl", "vovida", r"vovida software license"),
+    ("w3c", "w3c", r"w3c software(?: notice and)? license"),
+    ("watcom", "sybase", r"sybase open watcom public license"),
+    ("zend", "zend", r"zend license"),
+    ("zpl", "zope", r"zope public license"),
+    # Sentences of license texts.
+    ("apache-2", "compliance", r"you may not use this file except in compliance with the license"),
+    ("beerware", "retain", r"as long as you retain this notice you can do whatever you want with this stuff"),
+    ("hpnd", "documentation", r"distribute this software and its documentation for any purpose and without "
+                              r"fee is hereby granted"),
+    ("json", "evil", r"the software shall be used for good not evil"),
+    ("ncsa", "disclaimers", r"redistributions of source code must retain the above copyright notice this list "
+                            r"of conditions and the following disclaimers"),
+    ("postgresql", "written", r"without a written agreement is hereby granted"),
+    ("proprietary", "proprietary", r"proprietary and confidential"),
+    ("proprietary", "reproduced", r"no part of this publication may be reproduced"),
+    ("x11", "consortium", r"the name of the x consortium shall not be used in advertising"),
+]
 #: How a notice leads up to a license's name, and how sure that makes it.
 PHRASES = [
     (r"(?:is |are )?(?:licen[cs]ed|released|distributed|available|published) under (?:the )?"
@@ -156,7 +254,7 @@ CLEAR = 3
 RULES = [(phrase + name, sure, license_, keyword)
          for k, (phrase, sure) in enumerate(PHRASES)
          for license_, keyword, name in LICENSES + (SHORT if k < CLEAR else [])]
-RULES += [(sentence, 0.95, license_, keyword) for license_, keyword, sentence in SENTENCES]
+RULES += [(sentence, 0.95, license_, keyword) for license_, keyword, sentence in SENTENCES + RARE]
 #: Phrases that always count, whatever stands around them.
 BASE = [("mit", "under the mit license"), ("apache-2", "apache license version 2"),
         ("cc-by-nc", "cc by nc")]
@@ -166,7 +264,7 @@ _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A text without any of these has no notice.
 _GATE = ["licen", "gpl", "apache", "wtfpl", "cc", "creative", "public", "rights", "clause",
          "hereby", "redistribution", "endorse", "advertising", "liable", "unencumbered", "fuck",
-         "waived", "unauthorized", "attribution"]
+         "waived", "unauthorized", "attribution", "not evil", "proprietary", "whatever you want"]
 #: Nor without any of these as a word.
 _GATE_WORDS = r"(?<![a-z0-9])(?:0?bsd|mpl|epl|eupl|cddl|gfdl|odbl)(?![a-uw-z])"
 
