@@ -58,8 +58,8 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
 
 def seed_pairs(at: np.ndarray, seed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, words between the starts, hash) of the pairs of seeds of one
-    document, given by ascending ``at``, that do not have one ``first`` document:
+    """(start, words between the starts, hash) of the pairs of seeds, given by
+    ascending ``at``, that do not have one ``first`` document:
     if they do, it is matched by each of them already."""
     found = []
     for low, high in APART:
@@ -81,11 +81,13 @@ def _paired(seeds: DataFrame) -> DataFrame:
     """The pairs of seeds (id, at, seed, other) of every document."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [seed_pairs(*x) for x in zip(batch["at"], batch["seed"], batch["first"])]
-            if found:
-                at, apart, pair = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"id": np.repeat(batch["id"], [len(a) for a, _, _ in found]),
-                                    "at": at, "apart": apart, "seed": pair})
+            if len(batch):
+                at, seed, first = (np.concatenate(batch[c].to_list()) for c in ("at", "seed", "first"))
+                # All documents in one sequence, too far apart for pairs between them.
+                at = at + np.repeat(np.arange(len(batch)) << 40, batch["at"].str.len())
+                at, apart, pair = seed_pairs(at, seed, first)
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[at >> 40], "at": at & ((1 << 40) - 1),
+                                    "apart": apart, "seed": pair})
     by_document = seeds.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "seed", "other"))).alias("all"))
     return (by_document.select("id", "all.at", "all.seed", F.col("all.other").alias("first"))
             .mapInPandas(rows, "id long, at long, apart long, seed long"))
@@ -179,16 +181,21 @@ def align(chain: list[tuple[int, int, int]], words: np.ndarray, low: int,
     agree.
     """
     def equal(start: int, end: int, shift: int) -> np.ndarray:
-        i = np.arange(start, end)
-        j = i - shift - other_low
-        i = i - low
-        ok = (i >= 0) & (i < len(words)) & (j >= 0) & (j < len(others))
-        ok[ok] = words[i[ok]] == others[j[ok]]
-        return ok
+        same = np.zeros(max(0, end - start), bool)
+        # Only where both documents have words.
+        first = max(start, low, shift + other_low)
+        last = min(end, low + len(words), shift + other_low + len(others))
+        if first < last:
+            there = first - shift - other_low
+            same[first - start: last - start] = words[first - low: last - low] == others[there: there + last - first]
+        return same
 
     def reach(same: np.ndarray) -> int:
-        gains = np.cumsum(np.where(same, 1, -1))
-        return len(gains) - int(gains[::-1].argmax()) if len(gains) and gains.max() >= 0 else 0
+        if not len(same):
+            return 0
+        gains = (2 * same.view(np.int8) - 1).cumsum()
+        best = len(gains) - int(gains[::-1].argmax())
+        return best if gains[best - 1] >= 0 else 0
 
     total = sum(int(equal(s, e, s - t).sum()) for s, e, t in chain)
     for (s, e, t), (s2, _, t2) in zip(chain, chain[1:]):
