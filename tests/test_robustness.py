@@ -70,3 +70,22 @@ def test_null_references_are_spread(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r["count"] for r in parts) < 1000
+
+
+def test_rows_are_not_sorted_to_find_their_parents(spark, capsys):
+    from cadenza.operators.integrity import check_foreign_keys
+    from cadenza.specs import STUDENT
+    student = spark.createDataFrame([(1, 7, 5), (2, 8, 5), (3, 7, None), (4, None, 6), (4, None, 6)],
+                                    "id long, child_id long, parent_id long")
+    parents = {"child": spark.createDataFrame([(7,), (7,), (None,)], "id long"), "users": spark.range(6)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = check_foreign_keys(student, STUDENT, parents)
+        found.explain()
+        rows = sorted((r["column_name"], r["row_key"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert rows == [("child_id", "2"), ("parent_id", "4"), ("parent_id", "4")]
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
