@@ -89,3 +89,29 @@ def test_rows_are_not_sorted_to_find_their_parents(spark, capsys):
     plan = capsys.readouterr().out
     assert rows == [("child_id", "2"), ("parent_id", "4"), ("parent_id", "4")]
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_joins_of_the_checks_carry_only_what_is_kept(spark):
+    from cadenza.operators import integrity as rules
+    from cadenza.specs import USERS
+
+    def joined(df):
+        """The columns that come out of any join in the plan."""
+        found, nodes = set(), [df._jdf.queryExecution().optimizedPlan()]
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Join":
+                found |= {node.output().apply(i).name() for i in range(node.output().size())}
+        return found
+
+    # Accounts made up for the test.
+    users = spark.createDataFrame(
+        [(1, "a", "b", "1", "x@y", "secret", 1), (1, "a", "b", "1", "x@y", None, 9),
+         (None, "a", "b", "1", None, "p" * 300, None), (2, None, "b", "1", "z@y", "", 1)],
+        USERS.staged_schema())
+    checked = rules.with_rules(rules.annotate(users, USERS, {"roles": spark.range(5)})).drop(*USERS.secret)
+    assert "email" in joined(checked) and "password" not in joined(checked)
+    assert sorted((r["id"] or 0, r["rules"]) for r in checked.collect()) == [
+        (0, ["not_null", "null_key", "too_long"]), (1, ["duplicate_key", "duplicate_unique"]),
+        (1, ["duplicate_key", "duplicate_unique", "missing_parent", "not_null"]), (2, ["not_null"])]
