op7_license_scan: count words with cheap character classes, search names before phrases

Symptom: The license scan took several hundred CPU seconds for each GB of documents, though few documents mention a license.
Evidence: Counting words took most of the time, because its pattern was a negated list of character ranges. For texts that may have a notice, each license name was searched once for every phrase that can stand before it, also when the text lacks the name.
Fix: The patterns for words and breaks use named character classes for the same characters. A rule is tried only if the text has the name that the rule ends with.
Effect: at 0.6 GB of input CPU 1815 -> 866 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 171 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13404 -> 5683 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 407 -> 157 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 377 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,13 +2,14 @@
 
 A rule is a pattern of words with a license, a keyword and a confidence.  Most
 texts have none of a few gate words and are done after one search; the others
-are put in a plain form and tried only with the rules whose keyword they have.
+are put in a plain form and tried only with the rules whose keyword and name they have.
 Where notices overlap, one inside another gives way to it, and of two in the
 same place the earlier rule stays.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 
@@ -250,17 +251,19 @@ PHRASES = [
 ]
 #: So many of the phrases are clear enough for a short name.
 CLEAR = 3
-#: All rules: pattern, confidence, license and keyword.
-RULES = [(phrase + name, sure, license_, keyword)
+#: All rules: pattern, confidence, license, keyword, and the part of the pattern without
+#: the phrase.
+RULES = [(phrase + name, sure, license_, keyword, name)
          for k, (phrase, sure) in enumerate(PHRASES)
          for license_, keyword, name in LICENSES + (SHORT if k < CLEAR else [])]
-RULES += [(sentence, 0.95, license_, keyword) for license_, keyword, sentence in SENTENCES + RARE]
+RULES += [(sentence, 0.95, license_, keyword, sentence) for license_, keyword, sentence in SENTENCES + RARE]
 #: Phrases that always count, whatever stands around them.
 BASE = [("mit", "under the mit license"), ("apache-2", "apache license version 2"),
         ("cc-by-nc", "cc by nc")]
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Named classes: the same characters as ranges take several times as long.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_BREAK = r"[\p{ASCII}&&\P{Alnum}]+"
 #: A text without any of these has no notice.
 _GATE = ["licen", "gpl", "apache", "wtfpl", "cc", "creative", "public", "rights", "clause",
          "hereby", "redistribution", "endorse", "advertising", "liable", "unencumbered", "fuck",
@@ -312,12 +315,18 @@ def _phrase(plain: Column, license_: str, phrase: str) -> Column:
 def _notices(plain: Column) -> Column:
     """Notices by all rules: (start, -end, rank, license, confidence), sorted,
     without those inside another."""
-    rules = F.array(*(
-        F.struct(F.lit(rank).alias("rank"), F.lit(license_).alias("license"),
-                 F.lit(f" {keyword}").alias("keyword"), F.lit(pattern).alias("pattern"),
-                 F.lit(sure).alias("sure"))
-        for rank, (pattern, sure, license_, keyword) in enumerate(RULES)))
-    tried = F.filter(rules, lambda r: F.contains(plain, r["keyword"]))
+    rules = defaultdict(list)
+    for rank, (pattern, sure, license_, keyword, name) in enumerate(RULES):
+        rules[keyword, name].append(F.struct(
+            F.lit(rank).alias("rank"), F.lit(license_).alias("license"),
+            F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure")))
+    # A name that the text doesn't have needs no search with each phrase before it.
+    names = F.array(*(
+        F.struct(F.lit(f" {keyword}").alias("keyword"), F.lit(f" (?:{name}) ").alias("name"),
+                 F.array(*same).alias("rules"))
+        for (keyword, name), same in rules.items()))
+    tried = F.flatten(F.filter(
+        names, lambda n: F.contains(plain, n["keyword"]) & F.rlike(plain, n["name"]))["rules"])
     found = F.array_sort(F.flatten(F.transform(tried, lambda r: F.transform(
         _places(plain, r["pattern"]), lambda p: F.struct(
             p["start"].alias("start"), (-p["end"]).alias("minus_end"), r["rank"].alias("rank"),

@@ -276,6 +276,20 @@ def test_every_license_rule_finds_its_example(spark):
     assert missed == []
 
 
+def test_license_rules_end_with_the_name_that_is_searched_first(spark):
+    """So a text without the name can't match the rule."""
+    assert all(pattern.endswith(name) for pattern, _, _, _, name in licenses.RULES)
+
+
+def test_words_between_any_characters(spark):
+    """Words are runs of digits, letters and all that is not ASCII."""
+    signs = [*map(chr, range(128)), "\x80", "é", "\u2028", "\u212a", "漢", "\U0001f600"]
+    texts = [f"a{c}b {c}" for c in signs] + [None, "", " "]
+    rows = licenses.scan_licenses(frame(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["n_words"] for r in rows} == {
+        i: len(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", t or "")) for i, t in enumerate(texts)}
+
+
 def test_license_identifiers_and_texts(spark):
     want = {"SPDX-License-Identifier: MIT": "mit", "This is licensed under MIT.": "mit",
             "BSD 3-Clause License": "bsd-3", "MPL-2.0": "mpl-2", "SPDX-License-Identifier: ISC": "isc",
